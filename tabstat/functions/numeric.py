@@ -26,9 +26,16 @@ def coerce_number(c: str | Column) -> Column:
     return _try_double(_col(c))
 
 
+# A plain decimal number: optional sign, digits with an optional fraction
+# (or a bare fraction), optional exponent.  NaN, infinities, hex and type
+# suffixes are not numbers here.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _try_double(c: Column) -> Column:
-    d = F.btrim(c.cast("string"), F.lit(" \t\n\r\f\v")).try_cast("double")
-    return F.when(F.isnan(d) | F.abs(d).eqNullSafe(F.lit(float("inf"))), F.lit(None)).otherwise(d)
+    t = F.btrim(c.cast("string"), F.lit(" \t\n\r\f\v"))
+    d = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def coerce_int(c: str | Column, fill: int | None = None) -> Column:
