@@ -37,3 +37,21 @@ def keyed_normal(seed: int, tag: str, *keys: str | Column) -> Column:
     u1 = keyed_uniform(seed, f"{tag}/u1", *keys)
     u2 = keyed_uniform(seed, f"{tag}/u2", *keys)
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+def fast_uniform_pair(seed: int, tag: str, *keys: str | Column) -> tuple[Column, Column]:
+    """Two independent uniforms in (0, 1) from one 64-bit xxhash of (seed, tag, keys).
+
+    Cheaper than MD5 when millions of draws are needed per row group (for
+    example bootstrap noise); like the MD5 draws, they depend only on the key.
+    """
+    h = F.xxhash64(F.lit(seed), F.lit(tag), *[_col(k) for k in keys])
+    hi = F.shiftrightunsigned(h, 32)
+    lo = h.bitwiseAND(F.lit(0xFFFFFFFF))
+    return (hi.cast("double") + F.lit(0.5)) / F.lit(TWO_POW_32), (lo.cast("double") + F.lit(0.5)) / F.lit(TWO_POW_32)
+
+
+def fast_normal(seed: int, tag: str, *keys: str | Column) -> Column:
+    """A standard normal draw by Box-Muller on ``fast_uniform_pair``."""
+    u1, u2 = fast_uniform_pair(seed, tag, *keys)
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
