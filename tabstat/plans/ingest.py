@@ -145,14 +145,16 @@ def ingest_mushrooms(
     return spark.read.parquet(f"{output}/mushrooms")
 
 
-def ingest_wine(spark: SparkSession, red_source: str, white_source: str, output: str, sep: str = ";") -> DataFrame:
+def ingest_wine(
+    spark: SparkSession, red_source: str, white_source: str, output: str, sep: str = ";", null_value: str = ""
+) -> DataFrame:
     """Read the red and white wine files and write one stacked table with a ``type`` column.
 
     Every row of either file is kept (repeats included); ``type`` names the
     file of origin.
     """
-    red = read_delimited(spark, red_source, sep=sep, header=True, schema=WINE_SCHEMA)
-    white = read_delimited(spark, white_source, sep=sep, header=True, schema=WINE_SCHEMA)
+    red = read_delimited(spark, red_source, sep=sep, header=True, schema=WINE_SCHEMA, null_value=null_value)
+    white = read_delimited(spark, white_source, sep=sep, header=True, schema=WINE_SCHEMA, null_value=null_value)
     stacked = stack_tagged({"red": red, "white": white}, "type")
     stacked.write.parquet(f"{output}/wine")
     return spark.read.parquet(f"{output}/wine")
