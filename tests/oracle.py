@@ -22,7 +22,9 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if hasattr(v, "item"):
+    if hasattr(v, "tolist") and not hasattr(v, "item") or (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        v = v.tolist()
+    elif hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -50,7 +52,14 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for ra, re_ in zip(a, e):
         for c, x, y in zip(cols, ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
+            if isinstance(x, tuple) and isinstance(y, tuple):
+                assert len(x) == len(y), (c, ra, re_)
+                for xi, yi in zip(x, y):
+                    if isinstance(xi, float) or isinstance(yi, float):
+                        assert math.isclose(xi, yi, rel_tol=rel, abs_tol=abs_tol), (c, ra, re_)
+                    else:
+                        assert xi == yi, (c, ra, re_)
+            elif isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     assert x is None and y is None, (c, ra, re_)
                 else:
