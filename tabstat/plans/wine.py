@@ -19,6 +19,7 @@ from tabstat.functions.terms import interaction_terms, long_terms, polynomial_te
 from tabstat.operators.distributions import histogram
 from tabstat.operators.sampling import assign_folds, stratified_split
 from tabstat.operators.summaries import moments
+from tabstat.sources.tables import column_profile as profile_columns
 from tabstat.sources.tables import read_table, with_file_position
 
 MEASUREMENTS = (
@@ -449,3 +450,25 @@ def slope_histogram(
     slopes = alcohol_slope_bootstrap(spark, data_dir, type_, replicates, seed)
     out = histogram(slopes, "slope", [], bins=bins, lo=None, hi=None)
     return out.select("bin", "lo", "hi", "n")
+
+
+# ---------------------------------------------------------------- column profile
+
+
+_WHITE_TYPES = (
+    ("fixed_acidity", "double"), ("volatile_acidity", "double"), ("citric_acid", "double"),
+    ("residual_sugar", "double"), ("chlorides", "double"), ("free_sulfur_dioxide", "double"),
+    ("total_sulfur_dioxide", "double"), ("density", "double"), ("pH", "double"),
+    ("sulphates", "double"), ("alcohol", "double"), ("quality", "int"),
+)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, count({c})::BIGINT AS non_null, "
+    f"count(*)::BIGINT AS rows FROM wine_white"
+    for i, (c, t) in enumerate(_WHITE_TYPES)
+)
+
+
+def column_profile(spark: SparkSession, data_dir: str, table: str = "wine_white") -> DataFrame:
+    """Name, position, type and non-null count of every column of a table (one scan)."""
+    return profile_columns(read_table(spark, data_dir, table))
