@@ -55,3 +55,11 @@ def is_local_filesystem(path: str) -> bool:
 def makedirs(path: str) -> None:
     if is_local_filesystem(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
