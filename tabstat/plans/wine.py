@@ -19,6 +19,7 @@ from tabstat.functions.terms import interaction_terms, long_terms, polynomial_te
 from tabstat.operators.distributions import histogram
 from tabstat.operators.sampling import assign_folds, stratified_split
 from tabstat.operators.summaries import moments
+from tabstat.session import ensure_checkpoint_dir
 from tabstat.sources.tables import column_profile as profile_columns
 from tabstat.sources.tables import read_table, with_file_position
 
@@ -447,7 +448,10 @@ def slope_histogram(
     spark: SparkSession, data_dir: str, bins: int = 40, type_: str = "red", replicates: int = 5000, seed: int = 32
 ) -> DataFrame:
     """Bootstrap slopes on 40 equal-width bins between their minimum and maximum."""
-    slopes = alcohol_slope_bootstrap(spark, data_dir, type_, replicates, seed)
+    # The bin bounds and the counts both read the replicate slopes: compute the
+    # (replicates-sized) table once and cut its lineage in the shared folder.
+    ensure_checkpoint_dir(spark)
+    slopes = alcohol_slope_bootstrap(spark, data_dir, type_, replicates, seed).checkpoint(eager=True)
     out = histogram(slopes, "slope", [], bins=bins, lo=None, hi=None)
     return out.select("bin", "lo", "hi", "n")
 
