@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,3 +50,14 @@ def contingency(
         .otherwise(F.lit("grand_total"))
     )
     return out.select(label.alias(part), *dims, name)
+
+
+def proportions(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "share") -> DataFrame:
+    """Share of each level of ``col`` overall or within each ``by`` group (shares sum to 1 per group).
+
+    Counts are one aggregate; the group totals are a window over the small
+    table of counts.
+    """
+    counts = frequencies(df, [*by, col])
+    total = F.sum("n").over(Window.partitionBy(*by)) if by else F.sum("n").over(Window.partitionBy())
+    return counts.withColumn(name, F.col("n") / total)

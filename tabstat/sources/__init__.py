@@ -4,6 +4,7 @@ from tabstat.sources.delimited import from_pandas, read_delimited, write_delimit
 from tabstat.sources.tables import (
     column_profile,
     list_tables,
+    query,
     read_table,
     register_tables,
     table_path,
@@ -15,6 +16,7 @@ __all__ = [
     "column_profile",
     "from_pandas",
     "list_tables",
+    "query",
     "read_delimited",
     "read_table",
     "register_tables",

@@ -115,3 +115,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries), "rows").select(
         "column_name", "position", "data_type", "non_null", "rows"
     )
+
+
+def query(spark: SparkSession, statement: str, args: dict | None = None) -> DataFrame:
+    """Run a SQL statement over registered tables, with named parameters (``:name``) bound safely."""
+    return spark.sql(statement, args=args or {})

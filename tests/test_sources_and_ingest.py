@@ -75,3 +75,26 @@ def test_mushroom_ingest_drops_constant_columns(spark, sf01, scratch):
     assert out.count() == duck(sf01, "SELECT count(*) AS n FROM mushrooms")["n"][0]
     dropped = spark.read.parquet(os.path.join(scratch, "out", "dropped_columns")).collect()
     assert [r.column_name for r in dropped] == ["veil_type"]
+
+
+def test_query_proportions_head_tail(spark):
+    from tabstat.operators.contingency import proportions
+    from tabstat.operators.ordering import head, tail
+    from tabstat.sources.tables import query
+
+    df = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), ("b", "x")], "g string, v string")
+    df.createOrReplaceTempView("tiny")
+    assert query(spark, "SELECT count(*) AS n FROM tiny WHERE g = :g", {"g": "b"}).first().n == 2
+    p = {(r.g, r.v): r.share for r in proportions(df, "v", ["g"]).collect()}
+    assert p[("a", "x")] == 0.5 and p[("b", "x")] == 1.0
+    ids = spark.range(10)
+    assert [r.id for r in head(ids, [F.col("id").desc()], 3).collect()] == [9, 8, 7]
+    assert [r.id for r in tail(ids, [("id", True)], 3).collect()] == [7, 8, 9]
+
+
+def test_memory_sink_run(spark):
+    from tabstat.streaming.sinks import run_available, to_memory
+    from tabstat.streaming.sources import rate_micro_batches, root_and_remainder
+
+    run_available(to_memory(root_and_remainder(rate_micro_batches(spark, 5)).drop("timestamp"), "rate_sink"), timeout=60)
+    assert spark.sql("SELECT count(*) AS n FROM rate_sink").first().n == 5
