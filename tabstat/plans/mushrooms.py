@@ -201,7 +201,7 @@ SELECT column_name, NULL, count(*)::INTEGER, 0::BIGINT FROM c GROUP BY column_na
 """
 
 
-# The oracle drops the one column this survey holds constant (veil_type).
+# This statement drops the one column the survey holds constant (veil_type).
 MUSHROOM_FREQUENCY_CODES_SQL = _frequency_codes_sql()
 
 
