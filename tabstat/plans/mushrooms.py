@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstat.operators.sampling import bernoulli_split
@@ -144,7 +144,7 @@ FROM mushrooms GROUP BY class
 """
 
 
-def label_code(col: str = LABEL, order: Sequence[str] = LABEL_ORDER) -> F.Column:
+def label_code(col: str = LABEL, order: Sequence[str] = LABEL_ORDER) -> Column:
     """The label's position in the caller's fixed level order, as a double; unknown labels raise."""
     expr = F.when(F.lit(False), F.lit(None))
     for i, lv in enumerate(order):
