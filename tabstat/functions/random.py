@@ -55,3 +55,11 @@ def fast_normal(seed: int, tag: str, *keys: str | Column) -> Column:
     """A standard normal draw by Box-Muller on ``fast_uniform_pair``."""
     u1, u2 = fast_uniform_pair(seed, tag, *keys)
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+def fast_normal_pair(seed: int, tag: str, *keys: str | Column) -> tuple[Column, Column]:
+    """Two independent standard normal draws from one keyed hash (both Box-Muller outputs)."""
+    u1, u2 = fast_uniform_pair(seed, tag, *keys)
+    radius = F.sqrt(F.lit(-2.0) * F.log(u1))
+    angle = F.lit(2.0 * math.pi) * u2
+    return radius * F.cos(angle), radius * F.sin(angle)

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabstat.functions.random import fast_normal
+from tabstat.functions.random import fast_normal_pair
 from tabstat.functions.terms import interaction_terms, long_terms, polynomial_terms, squared_columns
 from tabstat.operators.distributions import histogram
 from tabstat.operators.sampling import assign_folds, stratified_split
@@ -379,12 +379,30 @@ def bootstrap_slopes(
     if fit is None or fit["slope"] is None or fit["sigma"] is None:
         return df.sparkSession.createDataFrame([], "replicate int, slope double")
     slope, sigma, sxx, mx = fit["slope"], fit["sigma"], fit["sxx"], fit["mx"]
-    r = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    noise = fast_normal(seed, "bootstrap", F.col("replicate"), F.col(key))
-    contrib = rows.select(key, "x", r).select(
-        "replicate", ((F.col("x") - F.lit(mx)) * noise * F.lit(sigma / sxx)).alias("d")
+    # Replicates come in pairs (2j - 1, 2j) that share one keyed hash: Box-Muller
+    # turns its two uniforms into two independent normals.
+    pairs = (replicates + 1) // 2
+    j = F.explode(F.sequence(F.lit(1), F.lit(pairs))).alias("pair")
+    z1, z2 = fast_normal_pair(seed, "bootstrap", F.col("pair"), F.col(key))
+    w = (F.col("x") - F.lit(mx)) * F.lit(sigma / sxx)
+    # Every row expands into ``pairs`` draws, so spread the rows over at least
+    # the cluster's default parallelism first (a small input may be one file).
+    parts = max(rows.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    sums = (
+        rows.repartition(parts, key)
+        .select(key, "x", j)
+        .groupBy("pair")
+        .agg(F.sum(w * z1).alias("d1"), F.sum(w * z2).alias("d2"))
     )
-    return contrib.groupBy("replicate").agg((F.lit(slope) + F.sum("d")).alias("slope")).select(
+    out = sums.select(
+        F.inline(
+            F.array(
+                F.struct((F.col("pair") * 2 - 1).alias("replicate"), (F.lit(slope) + F.col("d1")).alias("slope")),
+                F.struct((F.col("pair") * 2).alias("replicate"), (F.lit(slope) + F.col("d2")).alias("slope")),
+            )
+        )
+    )
+    return out.filter(F.col("replicate") <= F.lit(replicates)).select(
         F.col("replicate").cast("int").alias("replicate"), "slope"
     )
 
