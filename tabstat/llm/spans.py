@@ -19,8 +19,10 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+NOT_LETTER = np.ones(256, bool)
+NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -72,10 +74,12 @@ class Rolling:
         return mix((self.sums[length:] - self.sums[:n]) * _grown(1, len(self.sums))[:n])
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space), and each document's bounds among them."""
+def word_spans(
+    data: np.ndarray, bounds: np.ndarray, outside: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without bytes marked `outside`), and each document's bounds among them."""
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(outside[data], out=inside[1:-1])
     before, after = inside[:-2].copy(), inside[2:].copy()
     cuts = bounds[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
@@ -86,6 +90,12 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the values between each two bounds."""
+    total = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
 def shingles(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each document's runs of `length` words, and each document's bounds among them.
 
