@@ -246,7 +246,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     return pack(stored(token_pieces(docs, tokenizer, capacity), "token-pieces"), capacity)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack the documents table; `tokenizer` is a tokenizer file, by default word_bpe_49k.json of TOKENIZER_DIR."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
+def default_tokenizer() -> str:
+    """word_bpe_49k.json of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the documents table."""
+    return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer())
