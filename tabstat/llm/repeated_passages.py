@@ -77,6 +77,8 @@ def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     A digit met once ends there: its suffixes are unlike all others.  Of runs that are
     equal in all bytes, only one goes on, and only if its digit holds other runs too.
     """
+    often = runs.groupBy("digit").agg(F.count("*").alias("n")).filter("n > 1").select("digit")
+    runs = stored(runs.join(often, "digit", "left_semi").select(runs.columns), "shared-digits")
     alike = runs.groupBy("digit", "rest").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", *runs.columns[3:])).alias("one")
     )
@@ -131,6 +133,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     runs = stored(suffix_runs(docs, length), "suffix-runs")
     whole, rest = _settle(runs)
+    whole = stored(whole.select("doc_id", "first", "last"), "repeated-runs")
     blocks = stored(_split_runs(docs, rest, length), "suffix-blocks")
     whole_blocks, rest = _settle(blocks)
     single = rest.select("digit", "doc_id", "first", F.posexplode("suffixes").alias("at", "suffix"))

@@ -11,8 +11,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """`df` written once below the shared checkpoint folder and read back.
 
     Several later steps can then read it without repeating the work before it, and
-    a lost executor costs only the tasks that it was running.
+    a lost executor costs only the tasks that it was running.  Spark deletes the shuffle
+    files of finished steps once their plans are garbage, so that is collected here.
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
