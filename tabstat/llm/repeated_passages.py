@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstat.llm.spans import Rolling, text_chunks
-from tabstat.llm.storage import stored
+from tabstat.llm.storage import discard, stored
 from tabstat.sources import read_table
 
 #: Bytes that a repeated passage has at least.
@@ -74,17 +74,24 @@ def suffix_runs(docs: DataFrame, length: int = LENGTH, digit: int = DIGIT) -> Da
 def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What one pass decides: runs that repeat whole, and runs that need a further digit.
 
+    `runs` is a stored table, which is discarded.
+
     A digit met once ends there: its suffixes are unlike all others.  Of runs that are
     equal in all bytes, only one goes on, and only if its digit holds other runs too.
     """
     often = runs.groupBy("digit").agg(F.count("*").alias("n")).filter("n > 1").select("digit")
-    runs = stored(runs.join(often, "digit", "left_semi").select(runs.columns), "shared-digits")
+    shared = stored(runs.join(often, "digit", "left_semi").select(runs.columns), "shared-digits")
+    discard(runs)
+    runs = shared
     alike = runs.groupBy("digit", "rest").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", *runs.columns[3:])).alias("one")
     )
     whole = runs.join(alike.filter("n > 1").select("digit", "rest"), ["digit", "rest"], "left_semi")
+    whole = stored(whole.select("doc_id", "first", "last"), "repeated-runs")
     several = alike.groupBy("digit").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("digit")
-    return whole, alike.join(several, "digit", "left_semi").select("digit", "one.*")
+    rest = stored(alike.join(several, "digit", "left_semi").select("digit", "one.*"), "open-runs")
+    discard(runs)
+    return whole, rest
 
 
 def _split_runs(docs: DataFrame, open_runs: DataFrame, length: int) -> DataFrame:
@@ -133,15 +140,13 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     runs = stored(suffix_runs(docs, length), "suffix-runs")
     whole, rest = _settle(runs)
-    whole = stored(whole.select("doc_id", "first", "last"), "repeated-runs")
     blocks = stored(_split_runs(docs, rest, length), "suffix-blocks")
     whole_blocks, rest = _settle(blocks)
     single = rest.select("digit", "doc_id", "first", F.posexplode("suffixes").alias("at", "suffix"))
     single = single.select("digit", "suffix", "doc_id", (F.col("first") + F.col("at")).alias("first"))
     twice = single.groupBy("digit", "suffix").agg(F.count("*").alias("n")).filter("n > 1").select("digit", "suffix")
     single = single.join(twice, ["digit", "suffix"], "left_semi")
-    ranges = whole.select("doc_id", "first", "last").unionByName(whole_blocks.select("doc_id", "first", "last"))
-    return ranges.unionByName(single.select("doc_id", "first", F.col("first").alias("last")))
+    return whole.unionByName(whole_blocks).unionByName(single.select("doc_id", "first", F.col("first").alias("last")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

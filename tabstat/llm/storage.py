@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabstat.session import new_work_dir
+from tabstat.session import new_work_dir, remove_own_folder
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -17,4 +17,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that `stored` wrote, once all that was read from it is itself stored."""
+    remove_own_folder(table.sparkSession, table.stored_path)
