@@ -37,9 +37,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
     )
+    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tabstat-ckpt-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tabstat-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
