@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorSlicer
@@ -24,12 +26,14 @@ def chi_square_scores(df: DataFrame, features: str, label: str) -> list[tuple[in
     return [(i, float(stats[i]), int(dofs[i]), float(pvals[i])) for i in range(len(stats))]
 
 
-def top_by_chi_square(scores: list[tuple[int, float, int, float]], k: int) -> list[int]:
-    """Indices of the k most associated features: smallest p-value, then larger statistic, then position.
+def top_by_chi_square(
+    scores: list[tuple[int, float, int, float]], k: int, names: Sequence[str] | None = None
+) -> list[int]:
+    """Indices of the k most associated features: smallest p-value, then larger statistic, then name or position.
 
     Strong associations all underflow to p = 0, so the statistic decides among them.
     """
-    ranked = sorted(scores, key=lambda s: (s[3], -s[1], s[0]))
+    ranked = sorted(scores, key=lambda s: (s[3], -s[1], names[s[0]] if names else s[0]))
     return sorted(s[0] for s in ranked[:k])
 
 

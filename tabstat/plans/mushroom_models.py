@@ -161,6 +161,6 @@ def mushroom_chi_square_selection(spark: SparkSession, data_dir: str) -> DataFra
     train, _, feats = prepared(spark, data_dir)
     coded = Pipeline(stages=coding_stages(feats, select=False)).fit(train).transform(train)
     scores = chi_square_scores(coded, "features", "label")
-    chosen = set(top_by_chi_square(scores, SELECTED))
+    chosen = set(top_by_chi_square(scores, SELECTED, feats))
     rows = [(feats[i], stat, dof, p, i in chosen) for i, stat, dof, p in scores]
     return spark.createDataFrame(rows, "column_name string, chi_square double, dof int, p_value double, selected boolean")

@@ -13,17 +13,12 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming progress or write intermediate
     tables put them below this folder, so that every executor (and a
-    restarted driver) can reach them.  The setting is read from the session;
-    it is an error for it to be missing.
+    restarted driver) can reach them.  Where the setting is missing, the
+    warehouse folder is used, which a cluster shares as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return path.rstrip("/")
+    path = path or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (path or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
