@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabstat.llm.components import components
 from tabstat.llm.spans import Rolling, mix, shingles, text_chunks, word_spans
-from tabstat.llm.storage import stored
+from tabstat.llm.storage import discard, stored
 from tabstat.sources import read_table
 
 #: n-grams are counted in 2**COUNTER_BITS counters that share the load evenly; only their order matters.
@@ -158,8 +158,6 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     grams = grams.select(F.col("row").alias("class"), F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("at", "gram"))
     several = grams.groupBy("gram").agg(F.count("*").alias("k")).filter("k > 1").select("gram")
     places = stored(grams.join(several, "gram", "left_semi"), "shared-grams")
-    wanted = classes.join(places.select("class").distinct(), "class", "left_semi")
-    whole = stored(_whole_sets(docs, wanted, length), "gram-sets")
     parts = sets.select("row", "parts")
 
     links, tried, groups = None, None, None
@@ -187,7 +185,12 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         part = lambda k: parts.select(F.col("row").alias(k), F.col("parts").alias(f"parts_{k}"))
         most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
         pairs = stored(pairs.join(part("a"), "a").join(part("b"), "b").filter(most >= F.col("need")).select("a", "b"), "pairs")
-        found = stored(_verified(pairs, whole, percent), "similar-pairs")
+        found = pairs
+        if not pairs.isEmpty():
+            members = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+            whole = stored(_whole_sets(docs, classes.join(members, "class", "left_semi"), length), "gram-sets")
+            found = stored(_verified(pairs, whole, percent), "similar-pairs")
+            discard(whole)
         tried = pairs if tried is None else tried.unionByName(pairs)
         if groups is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
