@@ -6,9 +6,9 @@ split or fold never changes with partitioning, file order or task retries.
 Exact stratified quotas need each row's rank within its stratum in hash
 order.  A plain window over a stratum would sort the whole stratum in one
 task -- and one class may hold a large share of all rows.  ``keyed_rank``
-instead cuts the uniform hash range of each stratum into buckets of
-bounded expected size, counts rows per bucket, and ranks rows only within
-their bucket, adding the counts of the buckets before it.
+instead cuts the uniform hash range into fixed buckets, counts the rows of
+each stratum's buckets once, and ranks rows only within their bucket, adding
+the counts of the buckets before it.
 """
 
 from __future__ import annotations
@@ -36,40 +36,30 @@ def keyed_rank(
     seed: int = 7,
     tag: str = "rank",
     name: str = "_rank",
-    rows_per_bucket: int = 1_000_000,
+    buckets: int = 1 << 16,
 ) -> DataFrame:
     """0-based rank of each row within its stratum, ordered by (keyed uniform, key).
 
-    Adds ``name`` and ``_m`` (the stratum's size).  Windows only ever sort one
-    hash bucket (about ``rows_per_bucket`` rows), whatever the stratum size.
+    Adds ``name`` and ``_m`` (the stratum's size).  Rows whose stratum is null form a
+    stratum of their own.  Windows over rows only ever sort one hash bucket of a stratum;
+    the running totals are over at most ``buckets`` counts for each stratum.
     """
-    strata = list(strata) or ["_stratum"]
-    base = df if strata != ["_stratum"] else df.withColumn("_stratum", F.lit(0))
-    base = base.withColumn("_u", keyed_uniform(seed, tag, key))
-    sizes = base.groupBy(*strata).agg(F.count(F.lit(1)).alias("_m"))
-    sizes = sizes.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(rows_per_bucket))).cast("long"))
-    b = base.join(sizes, strata).withColumn(
-        "_bucket", F.least(F.floor(F.col("_u") * F.col("_nb")), F.col("_nb") - F.lit(1)).cast("long")
+    # A struct is never null itself, so null strata meet in the join like any other.
+    stratum = F.struct(*[F.col(c) for c in strata]) if strata else F.struct(F.lit(0))
+    placed = df.withColumn("_u", keyed_uniform(seed, tag, key)).withColumns(
+        {"_stratum": stratum, "_bucket": F.floor(F.col("_u") * buckets).cast("long")}
     )
-    per_bucket = b.groupBy(*strata, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    starts = per_bucket.select(
-        *strata,
+    whole = Window.partitionBy("_stratum")
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_stratum",
         "_bucket",
-        F.coalesce(
-            F.sum("_bn").over(
-                Window.partitionBy(*strata).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_start"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
+        F.sum("_rows").over(whole).alias("_m"),
     )
-    ranked = b.join(starts, [*strata, "_bucket"]).withColumn(
-        name,
-        F.col("_start")
-        + F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_u", key))
-        - F.lit(1),
-    )
-    drop = ["_u", "_nb", "_bucket", "_start"] + (["_stratum"] if strata == ["_stratum"] else [])
-    return ranked.drop(*drop)
+    within = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_u", key)) - F.lit(1)
+    ranked = placed.withColumn("_within", within).join(starts, ["_stratum", "_bucket"])
+    return ranked.withColumn(name, F.col("_start") + F.col("_within")).drop("_u", "_stratum", "_bucket", "_start", "_within")
 
 
 def stratified_split(

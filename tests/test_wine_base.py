@@ -48,8 +48,8 @@ def test_small_bucket_rank_matches_single_bucket(spark, sf01):
     from tabstat.operators.sampling import keyed_rank
 
     w = wn.wine(spark, sf01)
-    one = keyed_rank(w, "row_id", ["type"], rows_per_bucket=10**9).select("row_id", "_rank").toPandas()
-    many = keyed_rank(w, "row_id", ["type"], rows_per_bucket=97).select("row_id", "_rank").toPandas()
+    one = keyed_rank(w, "row_id", ["type"], buckets=1).select("row_id", "_rank").toPandas()
+    many = keyed_rank(w, "row_id", ["type"], buckets=97).select("row_id", "_rank").toPandas()
     m = one.merge(many, on="row_id")
     assert (m["_rank_x"] == m["_rank_y"]).all()
 
