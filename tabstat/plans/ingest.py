@@ -69,13 +69,15 @@ def ingest_students(
     """Read student records, validate them, quarantine failures, deduplicate, write.
 
     Valid rows have sex F or M after trimming and upper-casing, age 15-22 and
-    grades 0-20; nulls in address or absences are allowed.  One row per
+    grades 0-20, and no text in a number's place; nulls in address or absences
+    are allowed.  One row per
     student_id is kept -- the first in file order -- with sex normalised.
     Invalid rows go once each to ``output/quarantine`` with their reason.
     The clean table is ``output/students``.
     """
-    raw = read_delimited(spark, source, sep=sep, header=True, schema=STUDENT_SCHEMA, null_value=null_value)
-    checked = _file_order(raw).withColumn("reason", student_checks(raw))
+    raw = read_delimited(spark, source, sep=sep, header=True, schema=STUDENT_SCHEMA, null_value=null_value, unreadable="_line")
+    unread = F.when(F.col("_line").isNotNull(), F.lit("field of the wrong type"))
+    checked = _file_order(raw).withColumn("reason", F.coalesce(student_checks(raw), unread))
     checked = checked.persist()
     try:
         quarantine = checked.filter(F.col("reason").isNotNull()).select(*STUDENT_COLUMNS, "reason").distinct()

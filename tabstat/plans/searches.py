@@ -1,9 +1,8 @@
 """Remembering small tuning results within a Spark application.
 
 Grid searches return small tables (one row per grid point) or coefficient
-vectors.  Reports that combine several searches -- model comparisons, the
-tuning report -- look them up here instead of repeating them in the same
-application.  Keys include the application id and the data folder.
+vectors.  Jobs that share a search look it up here instead of repeating it in
+the same application, for as long as the wine tables' files stay the same.
 """
 
 from __future__ import annotations
@@ -12,13 +11,22 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from tabstat.sources.tables import table_path
 
-_RESULTS: dict[tuple, object] = {}
+TABLES = ("wine_red", "wine_white")
+_RESULTS: dict[tuple, tuple] = {}
+
+
+def _files(spark: SparkSession, data_dir: str) -> tuple:
+    """A fingerprint of the tables' files: their number, names, sizes and times.  No file is opened."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in TABLES])
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
 
 
 def remember(spark: SparkSession, data_dir: str, name: str, compute: Callable[[], Any]) -> Any:
-    key = (spark.sparkContext.applicationId, data_dir, name)
-    if key not in _RESULTS:
-        _RESULTS[key] = compute()
-    return _RESULTS[key]
+    key, files = (spark.sparkContext.applicationId, data_dir, name), _files(spark, data_dir)
+    if key not in _RESULTS or _RESULTS[key][0] != files:
+        _RESULTS[key] = files, compute()
+    return _RESULTS[key][1]

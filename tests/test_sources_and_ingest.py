@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tabstat.operators.ordering import global_row_number
 from tabstat.plans import ingest
+from tabstat.plans.searches import remember
+from tabstat.sources.delimited import read_delimited
 from tabstat.sources.tables import column_profile, with_file_position
 from tests.oracle import duck
 
@@ -49,6 +51,7 @@ def test_student_ingest_validates_and_keeps_first(spark, scratch):
         "5;GP;F;15;R;mother;no;1;0;0;0",
         "5;GP;F;15;R;father;no;1;0;0;0",
         "2;GP;M;23;U;father;no;0;9;9;9",
+        "6;GP;F;16;U;mother;yes;two;10;11;12",
     ]
     with open(src, "w") as f:
         f.write("\n".join(lines) + "\n")
@@ -57,9 +60,26 @@ def test_student_ingest_validates_and_keeps_first(spark, scratch):
     assert out.loc[1, "sex"] == "F"
     assert out.loc[5, "guardian"] == "mother"
     q = spark.read.parquet(os.path.join(scratch, "out", "quarantine")).toPandas().set_index("student_id")
-    assert sorted(q.index) == [2, 3, 4]
+    assert sorted(q.index) == [2, 3, 4, 6]
     assert q.loc[2, "reason"].startswith("age") and q.loc[3, "reason"].startswith("sex")
-    assert q.loc[4, "reason"].startswith("G2")
+    assert q.loc[4, "reason"].startswith("G2") and q.loc[6, "reason"] == "field of the wrong type"
+
+
+def test_text_columns_stay_text(spark, scratch):
+    # Made-up weeks that all look like numbers.
+    with open(os.path.join(scratch, "weeks.csv"), "w") as f:
+        f.write("week,score\n1,10\n02,\n3.0,7\n")
+    out = read_delimited(spark, os.path.join(scratch, "weeks.csv"), text_columns=["week"])
+    assert sorted(map(tuple, out.collect())) == [("02", None), ("1", 10), ("3.0", 7)]
+
+
+def test_remembered_results_follow_the_tables(spark, scratch):
+    for name in ("wine_red", "wine_white"):
+        spark.range(3).write.parquet(f"{scratch}/{name}.parquet")
+    count = lambda: remember(spark, scratch, "rows", lambda: spark.read.parquet(f"{scratch}/wine_red.parquet").count())
+    assert count() == 3
+    spark.range(5).write.mode("overwrite").parquet(f"{scratch}/wine_red.parquet")
+    assert count() == 5
 
 
 def test_mushroom_ingest_drops_constant_columns(spark, sf01, scratch):
