@@ -173,6 +173,11 @@ def test_licence_notices_are_named(spark):
     assert found[1]["families"] == ["mit"] and found[2]["families"] == [] and found[3]["n_notices"] == 0
 
 
+def test_every_known_notice_holds_a_telling_part():
+    for notice in (text.lower() for texts in licences.NOTICES.values() for text in texts):
+        assert any(part in notice for part in licences.TELLING), notice
+
+
 def test_mix_reaches_target_shares(spark, sf01):
     rows = mixing.language_mix(spark, sf01).select("n_tokens", "rate", "posteriors").toPandas()
     totals = np.stack(rows.posteriors).T @ (rows.n_tokens * rows.rate).to_numpy()
