@@ -69,10 +69,10 @@ def member_totals(
 ) -> DataFrame:
     """Totals of ``cols`` per key, restricted to keys in ``member_keys``.
 
-    The fact rows are filtered by a semi-join (which never multiplies rows,
-    however many times a key repeats in ``member_keys``) and then summed.
+    The rows are summed first, so a key that holds many of them enters the
+    semi-join as one row; a key repeated in ``member_keys`` multiplies nothing.
     """
-    return key_totals(semi_join(fact, member_keys, key), key, cols, count_name, distinct)
+    return semi_join(key_totals(fact, key, cols, count_name, distinct), member_keys, key)
 
 
 def ratio_leaderboard(

@@ -13,7 +13,7 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstat.functions.numeric import safe_ratio
@@ -24,11 +24,12 @@ from tabstat.operators.relational import (
     ratio_leaderboard,
     semi_join,
 )
-from tabstat.sources.tables import read_table, register_tables, table_row_counts
+from tabstat.sources.tables import query, read_table, register_tables, table_row_counts
 
 BASEBALL_TABLES = ("teams", "hall_of_fame", "managers", "pitching", "batting")
 PITCHING_TOTAL_COLUMNS = ("GS", "G", "W", "L", "IPouts", "CG", "SHO", "SV")
 BATTING_TOTAL_COLUMNS = ("AB", "R", "H", "HR", "RBI", "BB", "SO")
+LEADER_MEASURES = ("H", "HR", "RBI")
 CAREER_BATTING_COLUMNS = ("AB", "R", "H", "doubles", "triples", "HR", "RBI", "SB", "BB", "SO")
 
 
@@ -219,7 +220,7 @@ def hof_pitcher_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_pitching_rows"))
     )
     batting = read_table(spark, data_dir, "batting")
-    bat = key_totals(semi_join(batting, ballots.select("playerID"), "playerID"), "playerID", BATTING_TOTAL_COLUMNS)
+    bat = key_totals(batting, "playerID", BATTING_TOTAL_COLUMNS)
     joined = bat.join(ballots, "playerID").join(pitching_rows, "playerID")
     mult = F.col("_ballots") * F.col("_pitching_rows")
     return joined.select(
@@ -261,8 +262,8 @@ GROUP BY playerID
 def hof_member_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting totals of inducted members, each batting row counted once.
 
-    A semi-join keeps the batting rows of members without multiplying them
-    by the number of ballots.
+    A semi-join keeps the totals of members without multiplying them by the
+    number of ballots.
     """
     batting = read_table(spark, data_dir, "batting")
     return member_totals(
@@ -347,3 +348,104 @@ def batting_distinct_players_approx(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("playerID", rsd=relative_error).cast("bigint").alias("players"),
     )
+
+
+# ---------------------------------------------------------------- seasons, careers and franchises
+
+
+SEASON_BATTING_LEADERS_SQL = """
+SELECT * FROM (
+  SELECT yearID, lgID, measure, playerID, total,
+         rank() OVER (PARTITION BY yearID, lgID, measure ORDER BY total DESC)::INTEGER AS rank
+  FROM (
+    SELECT yearID, lgID, 'H' AS measure, playerID, sum(H)::BIGINT AS total FROM batting GROUP BY ALL
+    UNION ALL SELECT yearID, lgID, 'HR', playerID, sum(HR)::BIGINT FROM batting GROUP BY ALL
+    UNION ALL SELECT yearID, lgID, 'RBI', playerID, sum(RBI)::BIGINT FROM batting GROUP BY ALL
+  ) WHERE total IS NOT NULL
+) WHERE rank <= 10
+"""
+
+
+def season_batting_leaders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The leading batters of every season and league in hits, home runs and runs batted in.
+
+    A player's stints in one league are added up.  Players tied for the last
+    place all appear; one without any known value is not ranked.
+    """
+    batting = read_table(spark, data_dir, "batting")
+    totals = batting.groupBy("yearID", "lgID", "playerID").agg(*[F.sum(c).cast("bigint").alias(c) for c in LEADER_MEASURES])
+    long = totals.unpivot(["yearID", "lgID", "playerID"], list(LEADER_MEASURES), "measure", "total").filter("total IS NOT NULL")
+    best_first = Window.partitionBy("yearID", "lgID", "measure").orderBy(F.desc("total"))
+    ranked = long.withColumn("rank", F.rank().over(best_first)).filter(F.col("rank") <= places)
+    return ranked.select("yearID", "lgID", "measure", "playerID", "total", "rank")
+
+
+HOF_CANDIDATE_CASES_SQL = """
+SELECT c.*, b.H, b.HR, p.pitching_W, m.managed_W
+FROM (
+  SELECT playerID, min(yearid) AS first_year, count(DISTINCT yearid)::BIGINT AS years,
+         max(CASE WHEN ballots > 0 THEN votes::DOUBLE / ballots END) AS best_vote_share,
+         min(CASE WHEN inducted = 'Y' THEN yearid END) AS inducted_year
+  FROM hall_of_fame GROUP BY playerID
+) c
+LEFT JOIN (SELECT playerID, sum(H)::BIGINT AS H, sum(HR)::BIGINT AS HR FROM batting GROUP BY playerID) b USING (playerID)
+LEFT JOIN (SELECT playerID, sum(W)::BIGINT AS pitching_W FROM pitching GROUP BY playerID) p USING (playerID)
+LEFT JOIN (SELECT playerID, sum(W)::BIGINT AS managed_W FROM managers GROUP BY playerID) m USING (playerID)
+"""
+
+
+def hof_candidate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ballots, best vote share, induction and career record of every hall of fame candidate.
+
+    Each career table is summed per player before the join, so its number of
+    rows never changes a total from another; candidates without a career row stay.
+    """
+    cases = read_table(spark, data_dir, "hall_of_fame").groupBy("playerID").agg(
+        F.min("yearid").alias("first_year"),
+        F.count_distinct("yearid").alias("years"),
+        F.max(F.when(F.col("ballots") > 0, F.col("votes") / F.col("ballots"))).alias("best_vote_share"),
+        F.min(F.when(F.col("inducted") == "Y", F.col("yearid"))).alias("inducted_year"),
+    )
+    batting = key_totals(read_table(spark, data_dir, "batting"), "playerID", ("H", "HR"))
+    pitching = key_totals(read_table(spark, data_dir, "pitching"), "playerID", ("W",)).withColumnRenamed("W", "pitching_W")
+    managing = key_totals(read_table(spark, data_dir, "managers"), "playerID", ("W",)).withColumnRenamed("W", "managed_W")
+    return cases.join(batting, "playerID", "left").join(pitching, "playerID", "left").join(managing, "playerID", "left")
+
+
+# A report to read and change: any statement over the registered tables can take its place.
+FRANCHISE_HISTORY_SQL = """
+WITH records AS (
+  SELECT DISTINCT franchID, yearID, teamID, W, L FROM teams
+), spells AS (
+  SELECT DISTINCT yearID, teamID, playerID, 1 AS managed FROM managers
+  UNION ALL SELECT DISTINCT yearID, teamID, playerID, 0 FROM batting
+  UNION ALL SELECT DISTINCT yearID, teamID, playerID, 0 FROM pitching
+), people AS (
+  SELECT r.franchID,
+         count(DISTINCT CASE WHEN s.managed = 1 THEN s.playerID END) AS managers,
+         count(DISTINCT h.playerID) AS hof_members
+  FROM (SELECT DISTINCT franchID, yearID, teamID FROM records) r
+  JOIN spells s ON s.yearID = r.yearID AND s.teamID = r.teamID
+  LEFT JOIN (SELECT DISTINCT playerID FROM hall_of_fame WHERE inducted = 'Y') h ON h.playerID = s.playerID
+  GROUP BY r.franchID
+), best AS (
+  SELECT franchID, yearID AS best_year,
+         row_number() OVER (PARTITION BY franchID ORDER BY W / (W + L) DESC, yearID) AS place
+  FROM records WHERE W + L > 0
+), totals AS (
+  SELECT franchID, min(yearID) AS first_year, max(yearID) AS last_year, count(DISTINCT yearID) AS seasons,
+         CAST(sum(W) AS BIGINT) AS W, CAST(sum(L) AS BIGINT) AS L
+  FROM records GROUP BY franchID
+)
+SELECT t.franchID, t.first_year, t.last_year, t.seasons, t.W, t.L, t.W / nullif(t.W + t.L, 0) AS win_share,
+       b.best_year, coalesce(p.managers, 0) AS managers, coalesce(p.hof_members, 0) AS hof_members
+FROM totals t
+LEFT JOIN best b ON b.franchID = t.franchID AND b.place = 1
+LEFT JOIN people p ON p.franchID = t.franchID
+"""
+
+
+def franchise_history(spark: SparkSession, data_dir: str, statement: str = FRANCHISE_HISTORY_SQL) -> DataFrame:
+    """All-time record of every franchise, as a SQL report over the baseball tables registered by name."""
+    register_tables(spark, data_dir, BASEBALL_TABLES)
+    return query(spark, statement)

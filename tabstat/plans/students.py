@@ -374,3 +374,22 @@ def grade_scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return scatter_cells(df, {"G1": ("G1", "G3"), "absences": ("absences", "G3")}, ["sex"]).select(
         "x_variable", "sex", F.col("x").cast("int").alias("x"), F.col("y").cast("int").alias("y"), "n"
     )
+
+
+STUDENT_GRADE_TREND_BY_ABSENCES_SQL = f"""
+SELECT (5 * floor(absences / 5))::INTEGER AS band_start, (5 * floor(absences / 5) + 4)::INTEGER AS band_end,
+       count(*)::BIGINT AS students, avg(G3) AS mean_g3
+FROM {_STUDENTS} s WHERE absences IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def student_grade_trend_by_absences(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
+    """Number of students and mean final grade in each band of absences, `width` days wide."""
+    start = (F.floor(F.col("absences") / width) * width).cast("int")
+    return (
+        students(spark, data_dir)
+        .filter("absences IS NOT NULL")
+        .groupBy(start.alias("band_start"))
+        .agg(F.count("*").alias("students"), F.avg("G3").alias("mean_g3"))
+        .select("band_start", (F.col("band_start") + width - 1).alias("band_end"), "students", "mean_g3")
+    )

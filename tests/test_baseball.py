@@ -14,6 +14,9 @@ SQL_CASES = [
     (bb.player_batting_totals, bb.PLAYER_BATTING_TOTALS_SQL),
     (bb.manager_team_records, bb.MANAGER_TEAM_RECORDS_SQL),
     (bb.baseball_catalog, bb.BASEBALL_CATALOG_SQL),
+    (bb.season_batting_leaders, bb.SEASON_BATTING_LEADERS_SQL),
+    (bb.hof_candidate_cases, bb.HOF_CANDIDATE_CASES_SQL),
+    (bb.franchise_history, bb.FRANCHISE_HISTORY_SQL),
 ]
 
 

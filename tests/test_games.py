@@ -12,6 +12,7 @@ SQL_CASES = [
     (gm.games_period_summary, gm.GAMES_PERIOD_SUMMARY_SQL),
     (gm.season_yardage_trend, gm.SEASON_YARDAGE_TREND_SQL),
     (gm.team_weekly_scores, gm.TEAM_WEEKLY_SCORES_SQL),
+    (gm.season_team_standings, gm.SEASON_TEAM_STANDINGS_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from tests.oracle import assert_matches_sql, duck
 
 SQL_CASES = [
     (st.student_sex_counts, st.STUDENT_SEX_COUNTS_SQL),
+    (st.student_grade_trend_by_absences, st.STUDENT_GRADE_TREND_BY_ABSENCES_SQL),
     (st.student_sex_guardian_crosstab, st.STUDENT_SEX_GUARDIAN_CROSSTAB_SQL),
     (st.student_three_way_table, st.STUDENT_THREE_WAY_TABLE_SQL),
     (st.student_father_crosstab, st.STUDENT_FATHER_CROSSTAB_SQL),
