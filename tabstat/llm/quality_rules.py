@@ -66,7 +66,7 @@ def with_repeated_words(docs: DataFrame) -> DataFrame:
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text (see `quality_rules`) and its lines as (key, chars)."""
+    """Counts over each whole text (see `quality_rules`), its lines as (key, chars) and a `body` key, equal for copies."""
     text = F.coalesce(F.col("text"), F.lit(""))
     plain = docs.select(
         "doc_id",
@@ -78,6 +78,7 @@ def document_counts(docs: DataFrame) -> DataFrame:
             F.array_remove(normal_lines(text), ""),
             lambda line: F.struct(F.xxhash64(line).alias("key"), F.char_length(line).alias("chars")),
         ).alias("lines"),
+        F.xxhash64(F.array_join(normal_lines(text), "")).alias("body"),
     )
     return with_repeated_words(plain).select(
         "doc_id",
@@ -88,29 +89,20 @@ def document_counts(docs: DataFrame) -> DataFrame:
         (F.size("raw_lines") - F.size(F.array_distinct("raw_lines"))).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words",
         "lines",
-    )
-
-
-def _line_rows(counts: DataFrame) -> DataFrame:
-    """A row for each line, with the key of a line that stands beside it."""
-    return counts.select("doc_id", "host", "lines", F.posexplode("lines").alias("at", "line")).select(
-        "doc_id",
-        "host",
-        F.col("line.key").alias("line"),
-        F.col("line.chars").alias("chars"),
-        F.coalesce(F.get("lines", F.col("at") + 1)["key"], F.get("lines", F.col("at") - 1)["key"], F.lit(0)).alias("beside"),
+        "body",
     )
 
 
 def boilerplate(counts: DataFrame, max_documents: int) -> DataFrame:
     """(doc_id, lines, chars): the lines of each document that over `max_documents` documents of its host hold.
 
-    Documents in which the line has the same neighbour count once, so the prose of a
-    much copied document is not taken for boilerplate.
+    Copies of a document, equal but for case, digits and white space, count as one, so
+    the prose of a much copied document is not taken for boilerplate.
     """
-    lines = _line_rows(counts)
-    places = lines.groupBy("host", "line", "beside").agg(F.lit(1).alias("one"))
-    common = places.groupBy(F.col("host").alias("_host"), F.col("line").alias("_line")).agg(F.sum("one").alias("n"))
+    lines = counts.select("doc_id", "host", "body", F.explode("lines").alias("line"))
+    lines = lines.select("doc_id", "host", "body", F.col("line.key").alias("line"), F.col("line.chars").alias("chars"))
+    holders = lines.select("host", "line", "body").distinct()
+    common = holders.groupBy(F.col("host").alias("_host"), F.col("line").alias("_line")).agg(F.count("*").alias("n"))
     common = common.filter(F.col("n") > max_documents)
     return (
         lines.join(common, (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")), "left_semi")

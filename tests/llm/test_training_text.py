@@ -86,6 +86,16 @@ def test_common_lines_go_and_their_documents_stay(spark):
     assert len(left) == 30 and not any("Subscribe" in row["text"] for row in left)
 
 
+def test_boilerplate_is_counted_by_documents(spark):
+    prose = lambda k: " ".join(f"{chr(97 + k // 26)}{chr(97 + k % 26)}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60))
+    footer, copied = "\nAbout us\nContact\nTerms of use", f"{prose(100)}\n{prose(101)}"
+    talk = "\n".join(f"Answer:\n{prose(200 + k)}" for k in range(30))
+    texts = [prose(k) + footer for k in range(21)] + [copied] * 30 + [talk]
+    rows = [(k, text, "en", "s", 1, "x", 1) for k, text in enumerate(texts)]
+    left = {row["doc_id"]: row["text"] for row in quality_rules.apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert left == {k: prose(k) if k < 21 else text for k, text in enumerate(texts)}
+
+
 def test_repeats_match_brute_force(docs, texts):
     size = repeated_passages.LENGTH
     data = {k: (t or "").encode() for k, t in texts.items()}
