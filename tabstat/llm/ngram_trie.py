@@ -1,10 +1,10 @@
-"""A compact n-gram trie: Elias-Fano coded levels with quantised probabilities, queried many n-grams at a time."""
+"""A compact n-gram trie: Elias-Fano coded levels with quantised weights, queried many n-grams at a time."""
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Log10 probabilities and backoff weights are kept in steps of this size.
+#: Weights, sums of log10 probabilities, are whole numbers of steps of this size.
 STEP = 1 / 2048
 
 
@@ -64,10 +64,6 @@ class EliasFano:
         return np.where(hit, a, -1)
 
 
-def quantised(logs: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(logs / STEP), -32768, 32767).astype(np.int16)
-
-
 class Level:
     """The words that follow each context, in order; a context is a number of the level before.
 
@@ -97,69 +93,29 @@ class Level:
 
 
 class NgramTrie:
-    """A trigram backoff model over the words numbered by their place in `vocabulary` (sorted hashes)."""
+    """Weights of words, pairs and triples; words are numbered by their place in `vocabulary` (sorted hashes)."""
 
-    def __init__(self, vocabulary: np.ndarray, counts: np.ndarray, unigram: np.ndarray, discount: float = 0.75):
-        self.vocabulary, self.discount = vocabulary, discount
+    def __init__(self, vocabulary: np.ndarray, weights: np.ndarray):
+        self.vocabulary, self.weights = vocabulary, [weights]
         self.levels: list[Level] = []
-        self.probabilities, self.backoffs = [quantised(np.log10(unigram))], [np.zeros(len(vocabulary), np.int16)]
-        self._counts, self._plain = counts, unigram  # of the last level, while the trie grows
-
-    def grow(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
-        """Add a level from n-grams sorted by (context, word); the mass they leave goes to the shorter context."""
-        level = Level(contexts, words, len(self.probabilities[-1]))
-        p = (counts - self.discount) / np.maximum(self._counts[contexts], counts)
-        shorter = self._plain[words] if not self.levels else self._plain_of_suffix(contexts, words)
-        n = len(self.probabilities[-1])
-        left = np.maximum(1 - np.bincount(contexts, p, n), 1e-6) / np.maximum(1 - np.bincount(contexts, shorter, n), 1e-6)
-        self.backoffs[-1] = quantised(np.log10(left))
-        self.levels.append(level)
-        self.probabilities.append(quantised(np.log10(p)))
-        self.backoffs.append(np.zeros(len(words), np.int16))
-        self._last = words
-        self._counts, self._plain = counts, p
-
-    def _plain_of_suffix(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The shorter context's probability of each word."""
-        middle = self._last[contexts]
-        k = self.levels[0].find(middle, words)
-        one = (self.backoffs[0][middle].astype(float) + self.probabilities[0][words]) * STEP
-        return np.where(k >= 0, self._plain[k], 10**one)
-
-    def finish(self) -> None:
-        self._counts = self._plain = self._last = None
+
+    def grow(self, contexts: np.ndarray, words: np.ndarray, weights: np.ndarray) -> None:
+        """Add a level from n-grams sorted by (context, word)."""
+        self.levels.append(Level(contexts, words, len(self.weights[-1])))
+        self.weights.append(weights)
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's number, or -1."""
+        if not len(self.vocabulary):
+            return np.full(len(hashes), -1)
         k = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[k] == hashes, k, -1)
 
-    def pairs(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return self._distinct(0, before, words)
-
-    def _distinct(self, level: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """`find` asked once for each distinct n-gram; -1 where the context or word is."""
+    def find(self, level: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Number of each n-gram, looked up once if it recurs; -1 where the context or word is."""
         out = np.full(len(words), -1)
-        if len(self.levels) > level:
-            known = np.flatnonzero((contexts >= 0) & (words >= 0))
+        known = np.flatnonzero((contexts >= 0) & (words >= 0))
+        if len(known):
             keys, which = np.unique(contexts[known] * len(self.vocabulary) + words[known], return_inverse=True)
             out[known] = self.levels[level].find(*np.divmod(keys, len(self.vocabulary)))[which]
         return out
-
-    def logs(self, words: np.ndarray, before: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after the one `before`, and the one before that unless at a `first` place.
-
-        A word without a number gets its backoff weights only; the caller adds its own probability.
-        """
-        pair = self.pairs(before, words)
-        context = np.concatenate([[-1], pair[:-1]])
-        context[first] = -1
-        triple = self._distinct(1, context, words)
-        weight = lambda k, at: np.where(at >= 0, self.backoffs[k][np.maximum(at, 0)].astype(np.int64), 0) if len(self.backoffs[k]) else 0
-        chance = lambda k, at: self.probabilities[k][np.maximum(at, 0)].astype(np.int64)
-        total = weight(0, before) + np.where(words >= 0, chance(0, words), 0)
-        if self.levels and self.levels[0].size:
-            total = np.where(pair >= 0, chance(1, pair), total) + weight(1, context)
-        if len(self.levels) > 1 and self.levels[1].size:
-            total = np.where(triple >= 0, chance(2, triple), total)
-        return total * STEP

@@ -168,6 +168,38 @@ def test_base_scores_match_brute_force(docs, texts):
         assert found[k]["train_tokens"] == total and found[k]["score"] < 0
 
 
+def _trigram_score(tokens, training, unknown, single):
+    """Sum of log10 probabilities with backoff, from n-grams that occur twice or more in the training texts."""
+    padded = lambda own: ["end", *own]
+    grams = lambda own, k: [tuple(own[i : i + k]) for i in range(len(own) - k + 1)]
+    count = collections.Counter((w,) for own in training for w in own)
+    for k in (2, 3):
+        found = collections.Counter(g for own in training for g in grams(padded(own), k))
+        count.update({g: n for g, n in found.items() if n > 1})
+    plain = lambda g: single(count[g]) if len(g) == 1 else (count[g] - 0.75) / count[g[:-1]]
+    follow = collections.defaultdict(list)
+    for g in count:
+        follow[g[:-1]].append(g)
+    weight = lambda c: max(1 - sum(map(plain, follow[c])), 1e-6) / max(1 - sum(plain(g[1:]) for g in follow[c]), 1e-6) if follow[c] else 1
+    chance = lambda g: plain(g) if g in count else unknown if len(g) == 1 else weight(g[:-1]) * chance(g[1:])
+    own = padded(tokens)
+    return sum(np.log10(chance(tuple(own[max(0, i - 2) : i + 1]))) for i in range(1, len(own)))
+
+
+@pytest.mark.parametrize("common_share", [2e-7, 0.004, 1.0])
+def test_scores_use_every_repeated_word_run(docs, texts, common_share):
+    tokens = {k: [*WORD.findall((text or "").translate(LOWER)), "end"] for k, text in texts.items() if k != 13}
+    training = [own for k, own in tokens.items() if k % 3]
+    count = collections.Counter(w for own in training for w in own)
+    total, times = sum(count.values()), collections.Counter(count.values())
+    discount = min(0.95, max(0.05, times[1] / max(1, times[1] + 2 * times[2])))
+    single = lambda n: max(n - discount, 0.01) / total
+    found = _by_id(language_model.score_texts(docs.filter("doc_id <> 13"), F.col("doc_id") % 3 != 0, common_share))
+    for k, own in tokens.items():
+        expected = _trigram_score(own, training, max(discount * len(count), 1) / total, single)
+        assert found[k]["score"] == pytest.approx(expected, abs=len(own) * 1e-3)
+
+
 @pytest.mark.parametrize("scores, label", [(quality_model.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, data_root, scores, label):
     folder = os.path.join(data_root, "sf0.1")
