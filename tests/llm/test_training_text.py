@@ -215,6 +215,14 @@ def test_licence_notices_are_named(spark):
     assert found[1]["families"] == ["mit"] and found[2]["families"] == [] and found[3]["n_notices"] == 0
 
 
+def test_frequent_notices_are_named(spark):
+    header = "# Licensed under the Apache License, Version 2.0 (the License);"
+    texts = [f"{header}\n# part {k}" for k in range(300)]
+    texts += [f"Plain prose about nothing much, written to fill line number {k} of the table" for k in range(60)]
+    found = _by_id(licences.licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert all(found[k]["families"] == ["apache"] for k in range(300))
+
+
 def test_every_known_notice_holds_a_telling_part():
     for notice in (text.lower() for texts in licences.NOTICES.values() for text in texts):
         assert any(part in notice for part in licences.TELLING), notice
