@@ -223,6 +223,19 @@ def test_frequent_notices_are_named(spark):
     assert all(found[k]["families"] == ["apache"] for k in range(300))
 
 
+def test_short_notices_are_named(spark):
+    short = {
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "// SPDX-License-Identifier: Apache-2.0": ["apache"],
+        "MIT License": ["mit"],
+        "License: CC BY 4.0": ["cc-by"],
+        "Er kam mit dem Wagen und ohne license": [],
+    }
+    texts = [*short, *[f"Plain prose about nothing much, written to fill line number {k} of the table" for k in range(60)]]
+    found = _by_id(licences.licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert {text: found[k]["families"] for k, text in enumerate(short)} == short
+
+
 def test_every_known_notice_holds_a_telling_part():
     for notice in (text.lower() for texts in licences.NOTICES.values() for text in texts):
         assert any(part in notice for part in licences.TELLING), notice
