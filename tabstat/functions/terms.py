@@ -46,3 +46,12 @@ def squared_columns(cols: Sequence[str], suffix: str = "_sq") -> list[Column]:
 def long_terms(key: str, terms: Sequence[tuple[str, Column]]) -> Column:
     """An ``inline`` generator giving one (term, value) row per term."""
     return F.inline(F.array(*[F.struct(F.lit(n).alias("term"), e.cast("double").alias("value")) for n, e in terms]))
+
+
+def level_indicators(levels: dict[str, Sequence[str]]) -> dict[str, Column]:
+    """One 0/1 column per level of each text column, named ``column_level``; other values set none."""
+    return {
+        f"{c}_{level}": F.coalesce(F.col(c) == F.lit(level), F.lit(False)).cast("double")
+        for c, known in levels.items()
+        for level in known
+    }

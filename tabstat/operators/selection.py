@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasOutputCol
+from pyspark.ml.param.shared import HasFeaturesCol, HasInputCols, HasLabelCol, HasOutputCol
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame
 
@@ -37,6 +37,14 @@ def top_by_chi_square(
     return sorted(s[0] for s in ranked[:k])
 
 
+def attribute_names(df: DataFrame, features: str) -> list[str] | None:
+    """Names of the parts of an assembled vector column, where its metadata has them all."""
+    attributes = df.schema[features].metadata.get("ml_attr", {})
+    names = {a["idx"]: a.get("name") for group in attributes.get("attrs", {}).values() for a in group}
+    ordered = [names.get(i) for i in range(attributes.get("num_attrs", 0))]
+    return ordered if ordered and None not in ordered else None
+
+
 class ChiSquareTopK(Estimator, HasFeaturesCol, HasLabelCol, HasOutputCol):
     """Keep the k categorical features most associated with the label (a pipeline stage).
 
@@ -49,10 +57,37 @@ class ChiSquareTopK(Estimator, HasFeaturesCol, HasLabelCol, HasOutputCol):
     @keyword_only
     def __init__(self, *, featuresCol: str = "features", labelCol: str = "label", outputCol: str = "selected", k: int = 15):
         super().__init__()
-        self._setDefault(k=15)
+        self._setDefault(outputCol="selected", k=15)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> VectorSlicer:
         scores = chi_square_scores(dataset, self.getFeaturesCol(), self.getLabelCol())
-        keep = top_by_chi_square(scores, self.getOrDefault(self.k))
+        keep = top_by_chi_square(scores, self.getOrDefault(self.k), attribute_names(dataset, self.getFeaturesCol()))
         return VectorSlicer(inputCol=self.getFeaturesCol(), outputCol=self.getOutputCol(), indices=keep)
+
+
+class TopIndicators(Estimator, HasInputCols, HasLabelCol, HasOutputCol):
+    """Indicators of the levels of the k coded columns most associated with the label (a pipeline stage).
+
+    ``inputCols`` are codes from a ``StringIndexer`` that keeps unseen levels as one more code.  Whole
+    columns are chosen before they are encoded; ties go to the larger statistic, then the column
+    name.  Every level seen in fitting gets an indicator, an unseen one sets none.
+    """
+
+    k = Param(Params._dummy(), "k", "number of columns to keep", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, inputCols: Sequence[str] = (), labelCol: str = "label", outputCol: str = "features", k: int = 15):
+        super().__init__()
+        self._setDefault(labelCol="label", outputCol="features", k=15)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        names = self.getInputCols()
+        codes = VectorAssembler(inputCols=names, outputCol="_codes").transform(dataset)
+        scores = chi_square_scores(codes, "_codes", self.getLabelCol())
+        kept = [names[i] for i in top_by_chi_square(scores, self.getOrDefault(self.k), names)]
+        levels = [f"{c}__levels" for c in kept]
+        # The last code of each column stands for unseen levels, so dropping it leaves them without an indicator.
+        encode = OneHotEncoder(inputCols=kept, outputCols=levels, dropLast=True)
+        return Pipeline(stages=[encode, VectorAssembler(inputCols=levels, outputCol=self.getOutputCol())]).fit(dataset)

@@ -10,6 +10,9 @@ partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabstat.operators import metrics
 from tabstat.operators.sampling import assign_folds
-from tabstat.operators.selection import ChiSquareTopK, chi_square_scores, top_by_chi_square
+from tabstat.operators.selection import ChiSquareTopK, TopIndicators, chi_square_scores, top_by_chi_square
 from tabstat.plans import mushrooms as mu
 
 FOLDS = 5
@@ -47,19 +50,29 @@ def prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return train, test, feats
 
 
-def coding_stages(feats: list[str], select: bool) -> list:
-    """Label codes, frequency codes, assembly and (optionally) chi-square selection."""
+def code_stages(feats: list[str]) -> list:
+    """Label codes in their fixed order, and frequency codes of the features with one more for unseen levels."""
     label = StringIndexerModel.from_labels(list(mu.LABEL_ORDER), inputCol=mu.LABEL, outputCol="label", handleInvalid="error")
     codes = StringIndexer(
         inputCols=feats, outputCols=[_idx(c) for c in feats], stringOrderType="frequencyDesc", handleInvalid="keep"
     )
+    return [label, codes]
+
+
+def coding_stages(feats: list[str], select: bool) -> list:
+    """Label codes, frequency codes, assembly and (optionally) chi-square selection."""
     assembled = "features" if not select else "all_features"
-    stages = [label, codes, VectorAssembler(inputCols=[_idx(c) for c in feats], outputCol=assembled)]
+    stages = [*code_stages(feats), VectorAssembler(inputCols=[_idx(c) for c in feats], outputCol=assembled)]
     if select:
         stages.append(ChiSquareTopK(featuresCol="all_features", labelCol="label", outputCol="features", k=SELECTED))
     return stages
 
 
+def indicator_stages(feats: list[str]) -> list:
+    """Label codes, and indicators of every level of the features most associated with the class."""
+    return [*code_stages(feats), TopIndicators(inputCols=[_idx(c) for c in feats], labelCol="label", outputCol="features", k=SELECTED)]
+
+
 def _auc() -> BinaryClassificationEvaluator:
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
 
@@ -83,20 +96,67 @@ def logistic_search(spark: SparkSession, data_dir: str):
     return _tune(train, pipe, grid), test, feats
 
 
-def forest_search(spark: SparkSession, data_dir: str):
-    train, test, feats = prepared(spark, data_dir)
+def forest_pipeline(feats: list[str]) -> Pipeline:
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=FOREST_TREES,
                                 maxDepth=FOREST_DEPTH, seed=mu.SEED)
-    pipe = Pipeline(stages=coding_stages(feats, select=False) + [rf])
-    return _tune(train, pipe, ParamGridBuilder().build()), test, feats
+    return Pipeline(stages=coding_stages(feats, select=False) + [rf])
 
 
-def boosted_search(spark: SparkSession, data_dir: str):
-    train, test, feats = prepared(spark, data_dir)
+def boosted_pipeline(feats: list[str]) -> Pipeline:
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=BOOST_ROUNDS, maxDepth=BOOST_DEPTH,
                         stepSize=BOOST_STEP, lossType="logistic", seed=mu.SEED)
-    pipe = Pipeline(stages=coding_stages(feats, select=True) + [gbt])
-    return _tune(train, pipe, ParamGridBuilder().build()), test, feats
+    return Pipeline(stages=coding_stages(feats, select=True) + [gbt])
+
+
+def checked_auc(spark: SparkSession, data_dir: str, pipeline: Callable[[list[str]], Pipeline]) -> float:
+    """Mean held-out area under the ROC curve of a pipeline without settings to choose."""
+    train, _, feats = prepared(spark, data_dir)
+    return float(_tune(train, pipeline(feats), ParamGridBuilder().build()).avgMetrics[0])
+
+
+def indicator_search(train: DataFrame, feats: list[str]) -> list[tuple[float, float, PipelineModel]]:
+    """(penalty, mean held-out AUC, model refitted on all rows) of logistic regression on level indicators.
+
+    Features, levels and indicators are learnt once per fold from the other folds' rows, and serve
+    every penalty.
+    """
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, elasticNetParam=0.0)
+    grid = [{lr.regParam: r} for r in LOGISTIC_REG_PARAMS]
+
+    def fit(rows: DataFrame) -> tuple[PipelineModel, list]:
+        coded = Pipeline(stages=indicator_stages(feats)).fit(rows)
+        x = coded.transform(rows).select("features", "label").persist()
+        try:
+            return coded, lr.fit(x, grid)
+        finally:
+            x.unpersist()
+
+    def held_out(k: int) -> list[float]:
+        coded, models = fit(train.filter(F.col("fold") != F.lit(k)))
+        rest = coded.transform(train.filter(F.col("fold") == F.lit(k)))
+        return [_auc().evaluate(m.transform(rest)) for m in models]
+
+    train = train.persist()
+    try:
+        with ThreadPoolExecutor(PARALLELISM) as pool:
+            aucs = list(pool.map(held_out, range(FOLDS)))
+        coded, models = fit(train)
+    finally:
+        train.unpersist()
+    means = [sum(fold[i] for fold in aucs) / FOLDS for i in range(len(grid))]
+    return [(r, a, PipelineModel([*coded.stages, m])) for r, a, m in zip(LOGISTIC_REG_PARAMS, means, models)]
+
+
+def mushroom_onehot_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic regression on indicators of the levels of 15 selected features: CV AUC and test scores by penalty."""
+    train, test, feats = prepared(spark, data_dir)
+    found = indicator_search(train, feats)
+    best = max(range(len(found)), key=lambda i: (found[i][1], -i))
+    rows = []
+    for i, (reg, auc, model) in enumerate(found):
+        _, test_auc, accuracy, _ = test_scores(model, test)
+        rows.append((reg, auc, i == best, test_auc, accuracy))
+    return spark.createDataFrame(rows, "reg_param double, cv_auc double, best boolean, test_auc double, test_accuracy double")
 
 
 def mushroom_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,15 +170,13 @@ def mushroom_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mushroom_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest of 50 depth-5 trees on all frequency codes (categorical), checked by CV AUC."""
-    cvm, _, _ = forest_search(spark, data_dir)
-    return spark.createDataFrame([(FOREST_TREES, FOREST_DEPTH, float(cvm.avgMetrics[0]))],
+    return spark.createDataFrame([(FOREST_TREES, FOREST_DEPTH, checked_auc(spark, data_dir, forest_pipeline))],
                                  "num_trees int, max_depth int, cv_auc double")
 
 
 def mushroom_boosted_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 rounds of boosted depth-3 trees (step 0.1) on 15 selected codes, checked by CV AUC."""
-    cvm, _, _ = boosted_search(spark, data_dir)
-    return spark.createDataFrame([(BOOST_ROUNDS, BOOST_DEPTH, BOOST_STEP, float(cvm.avgMetrics[0]))],
+    return spark.createDataFrame([(BOOST_ROUNDS, BOOST_DEPTH, BOOST_STEP, checked_auc(spark, data_dir, boosted_pipeline))],
                                  "rounds int, max_depth int, step double, cv_auc double")
 
 
@@ -132,18 +190,22 @@ def test_scores(model: PipelineModel, test: DataFrame) -> tuple[int, float, floa
 
 
 def mushroom_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test AUC, accuracy and support-weighted F1 of the three refitted models."""
-    rows = []
-    for name, search in (("logistic", logistic_search), ("forest", forest_search), ("boosted", boosted_search)):
-        cvm, test, _ = search(spark, data_dir)
-        rows.append((name, *test_scores(cvm.bestModel, test)))
+    """Test AUC, accuracy and support-weighted F1 of the logistic (on level indicators), forest and boosted models."""
+    train, test, feats = prepared(spark, data_dir)
+    _, _, logistic = max(indicator_search(train, feats), key=lambda found: (found[1], -found[0]))
+    train = train.persist()
+    try:
+        models = {"logistic": logistic, "forest": forest_pipeline(feats).fit(train), "boosted": boosted_pipeline(feats).fit(train)}
+    finally:
+        train.unpersist()
+    rows = [(name, *test_scores(model, test)) for name, model in models.items()]
     return spark.createDataFrame(rows, "model string, n_test bigint, auc double, accuracy double, f1 double")
 
 
 def mushroom_forest_importances(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k features the refitted forest relies on most (importances sum to 1)."""
-    cvm, _, feats = forest_search(spark, data_dir)
-    imp = cvm.bestModel.stages[-1].featureImportances.toArray()
+    """The k features the fitted forest relies on most (importances sum to 1)."""
+    train, _, feats = prepared(spark, data_dir)
+    imp = forest_pipeline(feats).fit(train).stages[-1].featureImportances.toArray()
     total = float(imp.sum()) or 1.0
     ranked = sorted(((feats[i], float(v) / total) for i, v in enumerate(imp)), key=lambda t: (-t[1], t[0]))[:k]
     rows = [(i + 1, n, v) for i, (n, v) in enumerate(ranked)]
