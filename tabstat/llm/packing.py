@@ -22,7 +22,7 @@ SEQUENCE_TOKENS = 4096
 #: Written after each document's tokens.
 END_TOKEN = 1
 #: Words whose token ids a task remembers; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -30,33 +30,78 @@ class WordTokenizer:
     """Token ids of whole texts, worked out once per distinct word.
 
     For tokenizers that never join what white space parts: the ids of a text are
-    then those of its words, one after another.
+    then those of its words, one after another.  Where the tokenizer lower-cases, words that differ
+    in case are worked out once, and where it parts stops from letters, so are words before one.
     """
 
     #: Stands between the words that are encoded together; its ids tell them apart.
     MARK = "\x01"
+    LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        prepare = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        parts = lambda text: [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else []
+        self.lowers = prepare(self.LETTERS.upper()) == self.LETTERS
+        self.parts_stops = all(parts(self.LETTERS + stop) == [self.LETTERS, stop] for stop in ".,")
+        # Words of plain letters pass the steps before the model unchanged, if the alphabet does.
+        # Their last tokens close them, where the vocabulary knows word ends, so they need no marks between them.
+        self.plain = None
+        end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if end and prepare(self.LETTERS) == self.LETTERS and parts(self.LETTERS) == [self.LETTERS]:
+            self.plain = Tokenizer(self.tokenizer.model)
+            self.plain.pre_tokenizer = WhitespaceSplit()
+            vocabulary = self.tokenizer.get_vocab()
+            self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.closes[[i for token, i in vocabulary.items() if token.endswith(end)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.ids: dict[bytes, bytes] = {}
 
+    def _stem(self, word: bytes) -> tuple[bytes, bytes]:
+        """What the word's ids are made of: the word in lower case, and a stop after it."""
+        stem = word.lower() if self.lowers else word
+        if self.parts_stops and stem.endswith((b".", b",")) and stem[-2:-1].isalpha():
+            return stem[:-1], stem[-1:]
+        return stem, b""
+
     def learn(self, words: list[bytes]) -> None:
         """Remember the words' ids as little-endian 32-bit numbers."""
+        stems = [self._stem(w) for w in words]
+        new = {part for stem in stems for part in stem if part and part not in self.ids}
+        plain = {w for w in new if w.isalpha() and w.islower()} if self.plain else set()
+        self._encode_plain(list(plain))
+        self._encode(list(new - plain))
+        self.ids.update((w, self.ids[stem] + self.ids[stop] if stop else self.ids[stem]) for w, (stem, stop) in zip(words, stems))
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        found = ids.tobytes()
+        self.ids.update(zip(words, map(found.__getitem__, map(slice, (4 * starts).tolist(), (4 * ends).tolist()))))
+
+    def _encode_plain(self, words: list[bytes]) -> None:
+        for k in range(0, len(words), 500):
+            part = words[k : k + 500]
+            (encoded,) = self.plain.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            self._remember(part, ids, np.concatenate([[0], ends[:-1]]), ends)
+
+    def _encode(self, words: list[bytes]) -> None:
         mark = self.MARK.encode()
-        for k in range(0, len(words), 2000):
-            part = words[k : k + 2000]
-            texts = [w.decode() for w in part] if any(mark in w for w in part) else [(b" %s " % mark).join(part).decode()]
-            found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            if len(texts) < len(part):
-                found = np.split(found[0], np.flatnonzero(found[0] == self.mark))
-                found = found[:1] + [ids[1:] for ids in found[1:]]
-            self.ids.update(zip(part, (ids.tobytes() for ids in found)))
+        for w in [w for w in words if mark in w]:
+            self.ids[w] = np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        words = [w for w in words if mark not in w]
+        for k in range(0, len(words), 500):
+            part = words[k : k + 500]
+            (encoded,) = self.tokenizer.encode_batch_fast([(b" %s " % mark).join(part).decode()], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            cuts = np.flatnonzero(ids == self.mark)
+            self._remember(part, ids, np.concatenate([[0], cuts + 1]), np.append(cuts, len(ids)))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids."""
