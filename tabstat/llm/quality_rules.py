@@ -79,6 +79,7 @@ def document_counts(docs: DataFrame) -> DataFrame:
             lambda line: F.struct(F.xxhash64(line).alias("key"), F.char_length(line).alias("chars")),
         ).alias("lines"),
         F.xxhash64(F.array_join(normal_lines(text), "")).alias("body"),
+        F.xxhash64("text").alias("text_key"),
     )
     return with_repeated_words(plain).select(
         "doc_id",
@@ -90,24 +91,48 @@ def document_counts(docs: DataFrame) -> DataFrame:
         "n_repeat_words",
         "lines",
         "body",
+        "text_key",
     )
 
 
 def boilerplate(counts: DataFrame, max_documents: int) -> DataFrame:
-    """(doc_id, lines, chars): the lines of each document that over `max_documents` documents of its host hold.
+    """(doc_id, host, boilerplate): the lines of each document that over `max_documents` documents of its host hold.
 
     Copies of a document, equal but for case, digits and white space, count as one, so
     the prose of a much copied document is not taken for boilerplate.
     """
-    lines = counts.select("doc_id", "host", "body", F.explode("lines").alias("line"))
-    lines = lines.select("doc_id", "host", "body", F.col("line.key").alias("line"), F.col("line.chars").alias("chars"))
+    lines = counts.select("doc_id", "host", "body", F.explode("lines.key").alias("line"))
     holders = lines.select("host", "line", "body").distinct()
     common = holders.groupBy(F.col("host").alias("_host"), F.col("line").alias("_line")).agg(F.count("*").alias("n"))
     common = common.filter(F.col("n") > max_documents)
     return (
         lines.join(common, (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")), "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("boilerplate"), F.sum("chars").alias("boilerplate_chars"))
+        .groupBy("doc_id", "host")
+        .agg(F.collect_set("line").alias("boilerplate"))
+    )
+
+
+def _verdicts(docs: DataFrame, max_documents: int, min_share_left: float) -> DataFrame:
+    """The columns of `quality_rules`, with each row's `host` and the key of its text."""
+    counts = stored(document_counts(docs), "quality-counts")
+    found = boilerplate(counts, max_documents).select(F.col("doc_id").alias("_id"), F.col("host").alias("_host"), "boilerplate")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    chars = lambda lines: F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, line: total + line["chars"])
+    common = F.coalesce("boilerplate", F.array().cast("array<bigint>"))
+    left = F.when(F.size(common) == 0, F.col("lines")).otherwise(F.filter("lines", lambda line: ~F.array_contains(common, line["key"])))
+    same = counts["doc_id"].eqNullSafe(found["_id"]) & counts["host"].eqNullSafe(found["_host"])
+    return counts.join(found, same, "left").select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (chars(left) >= min_share_left * chars("lines"))).alias("kept"),
+        common.alias("boilerplate"),
+        "host",
+        "text_key",
     )
 
 
@@ -122,40 +147,32 @@ def quality_rules(
     too when hardly any text is left without its host's boilerplate lines.
 
     A null text has no words and fails; documents without a source share a host of
-    their own.  Rows that share a doc_id (or have none) share the boilerplate found
-    in any of them.  An empty table gives no rows.
+    their own.  Every row is judged by its own lines, also where rows are repeated, share a
+    doc_id or have none.  Other columns are ignored.  An empty table gives no rows.
     """
-    counts = stored(document_counts(docs), "quality-counts")
-    found = boilerplate(counts, max_documents).withColumnRenamed("doc_id", "_id")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    all_chars = F.aggregate("lines", F.lit(0).cast("bigint"), lambda total, line: total + line["chars"])
-    left = all_chars - F.coalesce(F.col("boilerplate_chars"), F.lit(0))
-    return counts.join(found, counts["doc_id"].eqNullSafe(found["_id"]), "left").select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & (left >= min_share_left * all_chars)).alias("kept"),
-        F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"),
-    )
+    return _verdicts(docs, max_documents, min_share_left).drop("host", "text_key")
+
 
+def apply_quality_rules(
+    docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_share_left: float = MIN_SHARE_LEFT
+) -> DataFrame:
+    """`docs` without the documents that `quality_rules` drops and without their hosts' boilerplate lines.
 
-def apply_quality_rules(docs: DataFrame) -> DataFrame:
-    """`docs` without the documents that `quality_rules` drops and without their hosts' boilerplate lines."""
-    verdicts = quality_rules(docs).filter("kept").groupBy(F.col("doc_id").alias("_id")).agg(F.first("boilerplate").alias("_lines"))
+    All columns of `docs` stay; `n_chars`, if it is one of them, follows the text.  Rows with a null text
+    are dropped, repeated rows are kept or dropped together.  An empty table gives no rows.
+    """
+    verdicts = _verdicts(docs, max_documents, min_share_left).filter("kept")
+    verdicts = verdicts.groupBy(F.col("doc_id").alias("_id"), F.col("host").alias("_host"), F.col("text_key").alias("_key"))
+    verdicts = verdicts.agg(F.first("boilerplate").alias("_lines"))
     text = F.col("text")
     raw, keys = F.split(text, "\n"), F.transform(normal_lines(text), lambda line: F.xxhash64(line))
     left = F.filter(F.arrays_zip(raw.alias("raw"), keys.alias("key")), lambda line: ~F.array_contains("_lines", line["key"]))
     clean = F.when(F.size("_lines") == 0, text).otherwise(F.array_join(F.transform(left, lambda line: line["raw"]), "\n"))
-    return (
-        docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["_id"]))
-        .withColumn("text", clean)
-        .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-        .select(docs.columns)
-    )
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_host")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    kept = docs.join(verdicts, same).withColumn("text", clean)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
