@@ -157,7 +157,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     included, and overlaps count.  Strings are judged on the input and never reach from
     one text into the next.  A null text is empty; a text below `length` bytes stays
     whole.  Of a row repeated whole nothing is left in either place, if it is long
-    enough.  Rows that share an id but not the text share their removed places.
+    enough.  Rows that share an id, or have none, are texts of their own.  Other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,10 +182,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows], *columns], names)
 
-    ranges = repeated_ranges(docs, length).groupBy(F.col("doc_id").alias("_id"))
+    # Places belong to a text, not to an id that several texts may share.
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("_key"))
+    ranges = repeated_ranges(texts.select(F.col("_key").alias("doc_id"), "text"), length).groupBy(F.col("doc_id").alias("_id"))
     ranges = ranges.agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    texts = texts.join(ranges, texts["doc_id"].eqNullSafe(ranges["_id"]), "left").select("doc_id", "text", "ranges")
+    texts = texts.join(ranges, F.col("_key") == F.col("_id"), "left").select("doc_id", "text", "ranges")
     return texts.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
 

@@ -17,6 +17,8 @@ from tabstat.sources import read_table
 SAMPLE = 40_000
 #: Word parts that the model knows at most, the most telling ones.
 FEATURES = 20_000
+#: How much likelier a word part is in toxic documents than in others, at least, to count as telling.
+LIFT = 5
 #: A word counts whole and by its first letters.
 STEMS = (4, 5, 6)
 
@@ -47,7 +49,7 @@ def _noisy_or(logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def telling_features(sample: DataFrame) -> np.ndarray:
-    """Hashes of the word parts that toxic documents hold far more often than others."""
+    """Hashes of the word parts that toxic documents hold far more often than others, however rare these documents are."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,11 +64,14 @@ def telling_features(sample: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(toxic), pa.array(total)], ["part", "toxic", "total"])
 
     counts = sample.select("label", "text").mapInArrow(read, "part bigint, toxic bigint, total bigint")
-    share = F.col("toxic") / F.col("total")
+    toxic, rows = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    # One more document without the part, so that parts never met there have a ratio too.
+    others = (F.col("total") - F.col("toxic") + 1) / (rows - toxic + 1)
+    lift = F.col("toxic") / max(toxic, 1) / others
     return (
         counts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .filter((F.col("toxic") >= 4) & (share > 0.5))
-        .orderBy((share * F.sqrt("toxic")).desc(), "part")
+        .filter((F.col("toxic") >= 4) & (lift > LIFT))
+        .orderBy((F.log(lift) * F.sqrt("toxic")).desc(), "part")
         .limit(FEATURES)
         .select("part")
         .toPandas()["part"]

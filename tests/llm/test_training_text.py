@@ -96,6 +96,50 @@ def test_boilerplate_is_counted_by_documents(spark):
     assert left == {k: prose(k) if k < 21 else text for k, text in enumerate(texts)}
 
 
+def test_rows_that_share_an_id_are_judged_alone(spark):
+    """Rows repeated, without an id, and different texts under one id, for boilerplate and for repeats."""
+    prose = lambda seed, n=60: " ".join(random.Random(seed).choices([f"{a}{b}word" for a in "abcdefgh" for b in "ijklmnop"], k=n))
+    footer = "the same footer stands below every page of this host"
+    good, poor = prose(1) + "\n" + prose(2) + "\n" + footer, prose(3, 3) + "\n" + footer
+    rows = [(k, prose(100 + k) + "\n" + footer, "h") for k in range(25)] + [(50, good, "h")] * 2 + [(None, good, "h"), (None, prose(5), "h")]
+    rows += [(60, good, "h"), (60, poor, "h"), (60, good, "other")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = collections.Counter((r["doc_id"], r["n_words"], r["kept"]) for r in quality_rules.quality_rules(docs).collect())
+    n = len(WORD.findall(good))
+    assert kept[50, n, True] == 2 and kept[None, n, True] == 1 and kept[60, n, True] == 2
+    assert kept[60, len(WORD.findall(poor)), False] == 1 and kept[None, 60, True] == 1
+    clean = collections.Counter((r["doc_id"], r["source"], r["text"]) for r in quality_rules.apply_quality_rules(docs).collect())
+    assert clean[50, "h", good.removesuffix("\n" + footer)] == 2 and clean[60, "other", good] == 1 and clean[60, "h", poor] == 0
+
+    shared = prose(7, 90)
+    rows = [(1, shared + " one"), (1, "x" * 500 + prose(8, 70)), (1, "short"), (None, "two " + shared), (None, prose(9, 200)), (3, None)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+    left = [(1, " one"), (1, prose(8, 70)), (1, "short"), (0, "two "), (0, prose(9, 200)), (3, "")]
+    assert got == sorted(left)  # of the x's every 400 in a row also start one place later
+
+
+def test_rare_toxic_documents_are_found(spark):
+    draw = random.Random(9)
+    plain, telling = [f"w{i}x" for i in range(800)], [f"bad{c}{d}" for c in "abcdef" for d in "ghijk"]
+    rows, labels = [], []
+    for k in range(6000):
+        toxic = int(k % 50 == 7)
+        odds = 0.6 if toxic else 0.03
+        sentences = [" ".join(draw.choices(plain, k=8)) for _ in range(4)]
+        if draw.random() < odds:
+            sentences[draw.randrange(4)] += " " + " ".join(draw.sample(telling, 4 if toxic else 1))
+        elif toxic:
+            sentences[0] += " " + " ".join(draw.sample(telling, 3))
+        rows.append((k, ". ".join(sentences)))
+        labels.append((k, toxic))
+    docs, marks = spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(labels, "doc_id bigint, label int")
+    found = [r for r in toxicity.score_toxicity(docs, marks).collect() if r["held_out"]]
+    toxic = [r["predicted"] for r in found if r["doc_id"] % 50 == 7]
+    assert len(toxic) > 15 and sum(toxic) > 0.8 * len(toxic)
+    assert sum(r["predicted"] for r in found if r["doc_id"] % 50 != 7) < 0.01 * len(found)
+
+
 def test_repeats_match_brute_force(docs, texts):
     size = repeated_passages.LENGTH
     data = {k: (t or "").encode() for k, t in texts.items()}
@@ -144,6 +188,18 @@ def test_pieces_are_packed_without_gaps(docs, texts):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 256) + 1
 
 
+def test_word_ids_are_the_tokenizers():
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer()
+    whole, words = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    draw = random.Random(11)
+    parts = [*"abcXYZ.,'*&\x01 \n\t19éÉßİ", "I\u0307", "e\u0301", "it's", "WE'LL", "...", "the", "word", "日本", "\u00a0", "</w>", "<|endoftext|>"[:5]]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(1, 30))) for _ in range(4000)]
+    for text, ids in zip(texts, words([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_elias_fano_reads_and_finds():
     draw = np.random.default_rng(3)
     for top in (40, 10**4, 10**10):
