@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tabstat.operators.ordering import global_row_number
 from tabstat.plans import ingest
 from tabstat.plans.searches import remember
-from tabstat.sources.delimited import read_delimited
-from tabstat.sources.tables import column_profile, with_file_position
+from tabstat.sources.delimited import from_pandas, read_delimited
+from tabstat.sources.tables import column_profile, list_tables, register_tables, with_file_position
 from tests.oracle import duck
 
 
@@ -118,3 +118,14 @@ def test_memory_sink_run(spark):
 
     run_available(to_memory(root_and_remainder(rate_micro_batches(spark, 5)).drop("timestamp"), "rate_sink"), timeout=60)
     assert spark.sql("SELECT count(*) AS n FROM rate_sink").first().n == 5
+
+
+def test_registered_tables_are_listed(spark, sf01):
+    register_tables(spark, sf01, ["teams", "managers"])
+    assert {"teams", "managers"} <= {r[0] for r in list_tables(spark).collect()}
+
+
+def test_local_table_keeps_types_and_nulls(spark):
+    rows = from_pandas(spark, pd.DataFrame({"k": [1, 2], "v": ["a", None]}), "k int, v string")
+    assert rows.schema.simpleString() == "struct<k:int,v:string>"
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, "a"), (2, None)]
