@@ -156,8 +156,9 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     classes = stored(classes, "text-classes")
     grams = sets.join(classes.select(F.col("class").alias("row")), "row", "left_semi")
     grams = grams.select(F.col("row").alias("class"), F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("at", "gram"))
-    several = grams.groupBy("gram").agg(F.count("*").alias("k")).filter("k > 1").select("gram")
-    places = stored(grams.join(several, "gram", "left_semi"), "shared-grams")
+    # Most n-grams stand in one text only; counting them where they are dealt to moves each once.
+    several = F.count("*").over(Window.partitionBy("gram")) > 1
+    places = stored(grams.withColumn("several", several).filter("several").drop("several"), "shared-grams")
     parts = sets.select("row", "parts")
 
     links, tried, groups = None, None, None
