@@ -24,6 +24,8 @@ COMMON_SHARE = 2e-7
 DISCOUNT = 0.75
 #: N-grams are counted and joined in so many parts, one after another, to need less disk at a time.
 PASSES = 2
+#: An n-gram's counts are added up in a group of about so many others.
+GROUP_GRAMS = 1 << 20
 #: Bits of the filters that tell n-grams outside the model; a full filter costs time, not results.
 FILTER_BITS = 27
 #: Stands for the end of a text, and for what comes before its first word.
@@ -48,11 +50,6 @@ def _joined(first: np.ndarray, last: np.ndarray, level: int) -> np.ndarray:
     return ((first << np.uint64(turn)) | (first >> np.uint64(64 - turn))) ^ last
 
 
-def _joined_column(first: Column, last: Column, level: int) -> Column:
-    turn = _TURNS[level]
-    return F.shiftleft(first, turn).bitwiseOR(F.shiftrightunsigned(first, 64 - turn)).bitwiseXOR(last)
-
-
 def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = keys >> np.uint64(64 - FILTER_BITS)
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
@@ -101,12 +98,27 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _gram_counts(texts: DataFrame, level: int, pairs: np.ndarray | None = None) -> list[DataFrame]:
+def _gram_counts(texts: DataFrame, level: int, total: int, pairs: np.ndarray | None = None) -> list[DataFrame]:
     """PASSES tables (first, last, key, n) of the pairs (level 0) or triples (1) that occur MIN_COUNT times or more.
 
     A triple is as rare as its rarer pair, so only those whose pairs pass the filter are counted.
+    Each batch of texts sends its n-grams, counted, as one block of numbers to each range of
+    keys; there are more ranges the more tokens (`total`) there are.
     """
     shared = texts.sparkSession.sparkContext.broadcast(pairs)
+    ranges = 64 + total // (PASSES * GROUP_GRAMS)
+    low = (np.arange(ranges + 1) * (1 << 32) // ranges).astype(np.uint64)
+
+    def add(blocks: pa.Table) -> pa.Table:
+        join = lambda column, kind: np.frombuffer(b"".join(blocks.column(column).to_pylist()), kind)
+        first, last, n = join("first", np.uint64), join("last", np.uint64), join("n", np.uint32)
+        key = _joined(first, last, level)
+        order = np.argsort(key)
+        new = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
+        n = np.add.reduceat(n[order], new, dtype=np.int64)
+        at, n = order[new][n >= MIN_COUNT], n[n >= MIN_COUNT]
+        return pa.table({"first": first[at].view(np.int64), "last": last[at].view(np.int64), "key": key[at].view(np.int64), "n": n})
+
     found = []
     for turn in range(PASSES):
 
@@ -123,12 +135,15 @@ def _gram_counts(texts: DataFrame, level: int, pairs: np.ndarray | None = None)
                         take &= inner & kept & np.concatenate([[False], kept[:-1]])
                     parts.append(np.stack([first[take], last[take], key[take]]))
                 first, last, key = np.concatenate(parts, axis=1)
-                _, at, n = np.unique(key, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(first[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n)], ["first", "last", "n"])
-
-        rows = texts.select("text").mapInArrow(count, "first bigint, last bigint, n bigint")
-        rows = rows.groupBy("first", "last").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
-        found.append(stored(rows.withColumn("key", _joined_column(F.col("first"), F.col("last"), level)), "gram-counts"))
+                keys, at, n = np.unique(key, return_index=True, return_counts=True)
+                cuts = np.append(np.searchsorted(keys >> np.uint64(32), low[:-1]), len(keys))
+                full = np.flatnonzero(np.diff(cuts))
+                blocks = lambda values: pa.array([values[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary())
+                columns = [pa.array(full, pa.int32()), blocks(first[at]), blocks(last[at]), blocks(n.astype(np.uint32))]
+                yield pa.RecordBatch.from_arrays(columns, ["range", "first", "last", "n"])
+
+        rows = texts.select("text").mapInArrow(count, "range int, first binary, last binary, n binary")
+        found.append(stored(rows.groupBy("range").applyInArrow(add, "first bigint, last bigint, key bigint, n bigint"), "gram-counts"))
     shared.unpersist()
     return found
 
@@ -140,7 +155,7 @@ def _with_plain(grams: DataFrame, shorter: DataFrame) -> DataFrame:
 
 def _with_backoffs(shorter: DataFrame, grams: DataFrame) -> DataFrame:
     """`shorter` with the weight of backing off to it as a context of `grams`, which are one word longer."""
-    used = _with_plain(grams, shorter).groupBy(F.col("first").alias("key"))
+    used = grams.groupBy(F.col("first").alias("key"))
     used = used.agg(F.sum(F.col("n") - DISCOUNT).alias("mass"), F.sum("plain").alias("plain"))
     left = F.greatest(1 - F.col("mass") / F.col("n"), F.lit(1e-6)) / F.greatest(1 - F.col("plain"), F.lit(1e-6))
     shorter = shorter.join(used, "key", "left").withColumn("backoff", F.coalesce(F.log10(left), F.lit(0.0)))
@@ -154,7 +169,7 @@ def _with_chances(grams: DataFrame, shorter: DataFrame) -> DataFrame:
     replaces what its last part and its context's backoff have added.
     """
     contexts = shorter.select(F.col("key").alias("first"), F.col("n").alias("times"), "backoff")
-    grams = _with_plain(grams, shorter).join(contexts, "first").withColumn("p", (F.col("n") - DISCOUNT) / F.col("times"))
+    grams = grams.join(contexts, "first").withColumn("p", (F.col("n") - DISCOUNT) / F.col("times"))
     grams = grams.withColumn("weight", F.log10("p") - F.log10("plain") - F.col("backoff"))
     return stored(grams.select("first", "last", "key", "n", "p", "weight"), "gram-chances")
 
@@ -167,8 +182,8 @@ def common_trie(words: DataFrame, pairs: DataFrame, triples: DataFrame, least: f
     """The n-grams that occur `least` times or more, as a trie, and its words' counts."""
 
     def common(grams: DataFrame, *columns: str) -> list[np.ndarray]:
-        rows = grams.filter(F.col("n") >= least).select(*columns, _steps()).toPandas()  # 1 / COMMON_SHARE rows at most
-        return [rows[c].to_numpy(np.int64).view(np.uint64) for c in columns] + [rows["weight"].to_numpy(np.int32)]
+        rows = grams.filter(F.col("n") >= least).select(*columns, _steps()).toArrow()  # 1 / COMMON_SHARE rows at most
+        return [rows[c].to_numpy().view(np.uint64) for c in columns] + [rows["weight"].to_numpy()]
 
     keys, n, weights = common(words, "key", "n")
     order = np.argsort(keys)
@@ -216,13 +231,14 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = COMMON_
     words = counts.withColumn("p", F.greatest(F.col("n") - discount, F.lit(0.01)) / max(total, 1)).withColumn("weight", F.log10("p"))
     tables, filters, old = [words], [], counts
     for level in range(2):
-        parts = _gram_counts(texts, level, *filters)
-        grams = reduce(DataFrame.unionByName, parts)
+        parts = _gram_counts(texts, level, total, *filters)
+        grams = stored(_with_plain(reduce(DataFrame.unionByName, parts), tables[-1]), "plain-chances")
+        for part in parts:
+            discard(part)
         tables[-1] = _with_backoffs(tables[-1], grams)
         discard(old)
         old = _with_chances(grams, tables[-1])
-        for part in parts:
-            discard(part)
+        discard(grams)
         tables.append(old)
         filters.append(_filter(old))
     least = max(MIN_COUNT, common_share * total)
