@@ -50,6 +50,11 @@ def _joined(first: np.ndarray, last: np.ndarray, level: int) -> np.ndarray:
     return ((first << np.uint64(turn)) | (first >> np.uint64(64 - turn))) ^ last
 
 
+def _joined_column(level: int) -> Column:
+    turn = _TURNS[level]
+    return F.shiftleft("first", turn).bitwiseOR(F.shiftrightunsigned("first", 64 - turn)).bitwiseXOR(F.col("last"))
+
+
 def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = keys >> np.uint64(64 - FILTER_BITS)
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
@@ -99,7 +104,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _gram_counts(texts: DataFrame, level: int, total: int, pairs: np.ndarray | None = None) -> list[DataFrame]:
-    """PASSES tables (first, last, key, n) of the pairs (level 0) or triples (1) that occur MIN_COUNT times or more.
+    """PASSES tables (first, last, n) of the pairs (level 0) or triples (1) that occur MIN_COUNT times or more.
 
     A triple is as rare as its rarer pair, so only those whose pairs pass the filter are counted.
     Each batch of texts sends its n-grams, counted, as one block of numbers to each range of
@@ -117,7 +122,7 @@ def _gram_counts(texts: DataFrame, level: int, total: int, pairs: np.ndarray | N
         new = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
         n = np.add.reduceat(n[order], new, dtype=np.int64)
         at, n = order[new][n >= MIN_COUNT], n[n >= MIN_COUNT]
-        return pa.table({"first": first[at].view(np.int64), "last": last[at].view(np.int64), "key": key[at].view(np.int64), "n": n})
+        return pa.table({"first": first[at].view(np.int64), "last": last[at].view(np.int64), "n": n})
 
     found = []
     for turn in range(PASSES):
@@ -143,7 +148,7 @@ def _gram_counts(texts: DataFrame, level: int, total: int, pairs: np.ndarray | N
                 yield pa.RecordBatch.from_arrays(columns, ["range", "first", "last", "n"])
 
         rows = texts.select("text").mapInArrow(count, "range int, first binary, last binary, n binary")
-        found.append(stored(rows.groupBy("range").applyInArrow(add, "first bigint, last bigint, key bigint, n bigint"), "gram-counts"))
+        found.append(stored(rows.groupBy("range").applyInArrow(add, "first bigint, last bigint, n bigint"), "gram-counts"))
     shared.unpersist()
     return found
 
@@ -162,8 +167,8 @@ def _with_backoffs(shorter: DataFrame, grams: DataFrame) -> DataFrame:
     return stored(shorter.withColumn("weight", F.col("weight") + F.col("backoff")).drop("mass", "plain"), "gram-weights")
 
 
-def _with_chances(grams: DataFrame, shorter: DataFrame) -> DataFrame:
-    """`grams` with their probabilities `p` and weights.
+def _with_chances(grams: DataFrame, shorter: DataFrame, level: int) -> DataFrame:
+    """`grams` with their keys, probabilities `p` and weights.
 
     A text's score is the sum of the weights of all its n-grams: the weight of a longer one
     replaces what its last part and its context's backoff have added.
@@ -171,7 +176,7 @@ def _with_chances(grams: DataFrame, shorter: DataFrame) -> DataFrame:
     contexts = shorter.select(F.col("key").alias("first"), F.col("n").alias("times"), "backoff")
     grams = grams.join(contexts, "first").withColumn("p", (F.col("n") - DISCOUNT) / F.col("times"))
     grams = grams.withColumn("weight", F.log10("p") - F.log10("plain") - F.col("backoff"))
-    return stored(grams.select("first", "last", "key", "n", "p", "weight"), "gram-chances")
+    return stored(grams.select("first", "last", _joined_column(level).alias("key"), "n", "p", "weight"), "gram-chances")
 
 
 def _steps() -> Column:
@@ -237,7 +242,7 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = COMMON_
             discard(part)
         tables[-1] = _with_backoffs(tables[-1], grams)
         discard(old)
-        old = _with_chances(grams, tables[-1])
+        old = _with_chances(grams, tables[-1], level)
         discard(grams)
         tables.append(old)
         filters.append(_filter(old))
@@ -257,17 +262,19 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = COMMON_
         for batch in batches:
             for part, data, bounds in text_chunks(batch):
                 tokens, at = _tokens(data, bounds)
-                before, pair, _, triple, inner = _keys(tokens, at)
+                _, pair, _, triple, inner = _keys(tokens, at)
+                maybe = _in_filter(known_pairs, pair)
+                both = inner & maybe & np.concatenate([[False], maybe[:-1]])
+                both[both] = _in_filter(known_triples, triple[both])
                 word = trie.number(tokens)
-                two = trie.find(0, trie.number(before), word)
-                three = trie.find(1, np.where(inner, np.concatenate([[-1], two[:-1]]), -1), word)
+                word_before = np.concatenate([[-1], word[:-1]])
+                word_before[at[:-1]] = trie.number(np.array([END]))
+                two = trie.find(0, np.where(maybe, word_before, -1), word)
+                three = trie.find(1, np.where(both, np.concatenate([[-1], two[:-1]]), -1), word)
                 values, base = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
                 for weights, ids in zip(trie.weights, (word, two, three)):
                     values[ids >= 0] += weights[ids[ids >= 0]]
                 base[word >= 0] = logs[word[word >= 0]]
-                maybe = _in_filter(known_pairs, pair)
-                both = inner & maybe & np.concatenate([[False], maybe[:-1]])
-                both[both] = _in_filter(known_triples, triple[both])
                 other = [np.flatnonzero(x) for x in (word < 0, (two < 0) & maybe, (three < 0) & both)]
                 keys = np.concatenate([k[x] for k, x in zip((tokens, pair, triple), other)])
                 places = np.concatenate(other)
