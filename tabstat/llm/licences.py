@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -67,8 +64,6 @@ IDENTIFIERS = {
 }
 for _family, _names in IDENTIFIERS.items():
     NOTICES[_family] += TITLES[_family] + [f"{tag}: {name}" for name in _names for tag in ("SPDX-License-Identifier", "License")]
-#: Each notice holds one of these; lines without any are not looked at further.
-TELLING = ["cc0", "gpl", "licen", "permission", "public domain", "redistribut", "reserved"]
 #: Paragraphs of the corpus that the classifier learns the unknown class from, and variants of each notice.
 UNKNOWN_ROWS, VARIANTS = 5000, 40
 #: Share of a notice's word pairs that a paragraph must hold to be confirmed.
@@ -117,10 +112,9 @@ def plain_lines(docs: DataFrame) -> DataFrame:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, words) for each line that holds a telling part of a notice."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("paragraph", "line"))
-    lines = lines.filter(reduce(or_, (F.contains("line", F.lit(part)) for part in TELLING)))
-    return _with_once(lines, "words", _words(F.col("line"))).drop("line")
+    """(doc_id, paragraph, words) for each line that has words: a notice may be worded without any usual term."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    return _with_once(lines, "words", _words(F.col("line"))).filter(F.size("words") > 0).drop("line")
 
 
 def fit_families(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:

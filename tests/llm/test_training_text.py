@@ -292,9 +292,18 @@ def test_short_notices_are_named(spark):
     assert {text: found[k]["families"] for k, text in enumerate(short)} == short
 
 
-def test_every_known_notice_holds_a_telling_part():
-    for notice in (text.lower() for texts in licences.NOTICES.values() for text in texts):
-        assert any(part in notice for part in licences.TELLING), notice
+def test_every_known_notice_holds_a_telling_part(spark):
+    texts = [text for texts in licences.NOTICES.values() for text in texts] + ["Any other line", " "]
+    docs = spark.createDataFrame([(1, "\n".join(texts))], "doc_id bigint, text string")
+    passed = {r["paragraph"] for r in licences.paragraphs(docs).collect()}
+    assert passed == set(range(len(texts) - 1))  # all that have words are judged
+
+
+def test_notice_without_usual_terms_is_named(spark):
+    # Lines made up for the test: the first is a notice in words of its own.
+    rows = [(1, "No part of this publication may be reproduced without written consent."), (2, "Part of this may be true.")]
+    found = _by_id(licences.licence_scan(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert found[1]["families"] == ["reserved"] and found[2]["families"] == []
 
 
 def test_mix_reaches_target_shares(spark, sf01):
